@@ -119,20 +119,27 @@ def publish_json(messages: DataFrame, fmt: str = "kafka", options: dict | None =
         writer.mode("append").save(path)
 
 
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
-                  newer: list, fmt: str = "parquet") -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path`` and return the new version.
-
-    Each key keeps the row that sorts first by ``newer`` (a list of sort
-    columns, most recent first) among the stored and the incoming rows.
-    Without a table format that supports MERGE, the merged result is written
-    as a new version beside the old one and becomes the current table.
+def merge_by_key(spark: SparkSession, updates: DataFrame, base: str, combine, version: int,
+                 fmt: str = "parquet") -> DataFrame:
+    """Upsert ``updates`` into the keyed table under ``base`` and return the merged table.
+
+    ``combine`` turns the union of the stored rows and ``updates`` into one
+    row per key (for example "newest wins" plus summed counters). The merged
+    table is written as partition ``version=<version>`` beside the earlier
+    versions; the current table is the highest version. Writing the same
+    ``version`` again (a replayed micro-batch) merges against the same
+    predecessor and replaces that version, so a replay changes nothing.
     """
-    from loadsentry.operators.common import latest_per_key
+    from pyspark.errors import AnalysisException
 
+    combined = updates
     try:
-        current = spark.read.format(fmt).load(path)
-        merged = latest_per_key(current.unionByName(updates), keys, newer)
-    except Exception:
-        merged = latest_per_key(updates, keys, newer)
-    return merged
+        stored = spark.read.format(fmt).load(base)
+        previous = stored.where(F.col("version") < version).agg(F.max("version")).first()[0]
+        if previous is not None:
+            combined = stored.where(F.col("version") == previous).drop("version").unionByName(updates)
+    except AnalysisException:
+        pass
+    merged = combine(combined).select(*updates.columns)
+    write_partitions(merged.withColumn("version", F.lit(version)), base, "version", fmt)
+    return spark.read.format(fmt).load(base).where(F.col("version") == version).drop("version")
