@@ -200,20 +200,22 @@ def iqr_bounds(df: DataFrame, value: str, keys: list[str], k: float = 1.5,
                approx: bool = False, accuracy: int = 10_000) -> DataFrame:
     """Per group: ``q1``, ``q3`` and the fences ``q1 - k*IQR`` and ``q3 + k*IQR``.
 
-    Exact quartiles interpolate linearly between order statistics; they keep
-    a count per distinct value of the group in memory. ``approx`` uses
+    Exact quartiles interpolate linearly between order statistics and are
+    computed by rank lookups that stay parallel within a group. ``approx`` uses
     ``percentile_approx`` whose rank error is at most ``1/accuracy`` of the
     group size and whose memory does not grow with the group.
     """
     v = F.col(value).cast("double")
     if approx:
         q = F.percentile_approx(v, [0.25, 0.75], accuracy)
+        stats = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
+        stats = stats.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
     else:
-        q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.75)))
-    stats = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(q.alias("_q"))
+        from loadsentry.operators.quantiles import exact_percentiles
+        stats = exact_percentiles(df, value, keys, [0.25, 0.75]).select(
+            *keys, F.col("p0").alias("q1"), F.col("p1").alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    return (stats.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-                 .withColumn("lower", F.col("q1") - F.lit(k) * iqr)
+    return (stats.withColumn("lower", F.col("q1") - F.lit(k) * iqr)
                  .withColumn("upper", F.col("q3") + F.lit(k) * iqr))
 
 

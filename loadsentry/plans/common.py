@@ -31,6 +31,18 @@ def sql_wire_time(column: str) -> str:
             f"THEN try_strptime({column} || '+0000', '%Y-%m-%d-%H:%M:%S%z') END")
 
 
+def sql_percentile(values: str, p: float) -> str:
+    """DuckDB: linear-interpolation percentile ``p`` of the sorted list expression ``values``.
+
+    ``lo + (pos - floor(pos)) * (hi - lo)`` with ``pos = p * (n - 1)``, exactly
+    as the jobs compute it.
+    """
+    pos = f"((len({values}) - 1) * {p!r})"
+    lo = f"{values}[CAST(floor({pos}) AS BIGINT) + 1]"
+    hi = f"{values}[CAST(ceil({pos}) AS BIGINT) + 1]"
+    return f"({lo} + ({pos} - floor({pos})) * ({hi} - {lo}))"
+
+
 def load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_batches")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadsentry.functions.times import wire_time
 from loadsentry.operators import detectors
 from loadsentry.plans.common import (
-    SQL_MICRO_BATCH, SQL_SEQ, load_batches, sql_wire_time, with_micro_batch, with_seq,
+    SQL_MICRO_BATCH, SQL_SEQ, load_batches, sql_percentile, sql_wire_time, with_micro_batch, with_seq,
 )
 from loadsentry.sources.tables import read_table
 
@@ -154,10 +154,11 @@ def count_iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
                         "q1", "q3", "lower", "upper")
 
 
-COUNT_IQR_OUTLIERS_SQL = """
-WITH q AS (
-  SELECT table_name, quantile_cont(source_record_count, 0.25) AS q1, quantile_cont(source_record_count, 0.75) AS q3
+COUNT_IQR_OUTLIERS_SQL = f"""
+WITH l AS (
+  SELECT table_name, list_sort(list(source_record_count::DOUBLE)) AS vs
   FROM load_batches WHERE source_record_count IS NOT NULL GROUP BY table_name),
+q AS (SELECT table_name, {sql_percentile('vs', 0.25)} AS q1, {sql_percentile('vs', 0.75)} AS q3 FROM l),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
 SELECT b.table_name, b.batch_id, CAST(b.source_record_count AS BIGINT) AS source_record_count,
        f.q1, f.q3, f.lower, f.upper
@@ -236,8 +237,8 @@ WITH d AS (
          CAST(epoch({sql_wire_time('batch_end_timestamp')}) - epoch({sql_wire_time('table_timestamp')}) AS BIGINT) AS duration_s
   FROM load_batches),
 k AS (SELECT * FROM d WHERE duration_s IS NOT NULL),
-q AS (SELECT table_name, quantile_cont(duration_s, 0.25) AS q1, quantile_cont(duration_s, 0.75) AS q3
-      FROM k GROUP BY table_name),
+l AS (SELECT table_name, list_sort(list(duration_s::DOUBLE)) AS vs FROM k GROUP BY table_name),
+q AS (SELECT table_name, {sql_percentile('vs', 0.25)} AS q1, {sql_percentile('vs', 0.75)} AS q3 FROM l),
 f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5 * (q3 - q1) AS upper FROM q)
 SELECT k.table_name, k.batch_id, k.duration_s, f.q1, f.q3, f.lower, f.upper
 FROM k JOIN f ON k.table_name IS NOT DISTINCT FROM f.table_name
