@@ -82,17 +82,18 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
                "emptyValue": "", "nullValue": "", "encoding": "UTF-8", "lineSep": "\n"}
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a report as CSV with a header and no index column.
 
     Fields holding a comma, quote or line break are quoted with inner quotes
     doubled (no backslash escapes); null and empty text are both an empty
-    field. ``single_file`` is for attachments of one bounded batch only.
+    field. With ``partition_by`` each value gets its own folder of CSV files
+    (one attachment per alert).
     """
-    out = csv_text_columns(df)
-    if single_file:
-        out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    writer = csv_text_columns(df).write.mode("overwrite").options(**CSV_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
