@@ -31,6 +31,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     return spark.read.format(fmt).load(table_path(data_dir, name, fmt))
 
 
+def stream_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Path that streams table ``name``: its folder, or a one-file glob when it is a single file.
+
+    The file source only watches folders or glob patterns; ``{name}``
+    braces make a pattern that matches exactly that table.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.{fmt}}}"
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str | None = None,
                       fmt: str = "parquet", schema=None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
