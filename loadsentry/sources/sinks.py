@@ -40,7 +40,9 @@ def write_partitions(df: DataFrame, path: str, partition_by: str = "micro_batch"
     Writing a monitor batch again (a replay after a failure) replaces that
     batch's rows instead of appending a second copy; other batches stay.
     """
-    (df.write.format(fmt).mode("overwrite")
+    # Rebalance by the partition column: few files per partition, and adaptive
+    # execution splits a partition that holds a large share of the rows.
+    (df.hint("rebalance", partition_by).write.format(fmt).mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).save(path))
 

@@ -16,9 +16,10 @@ def monitor_batch(batch: DataFrame, epoch_id: int, anomalies_path: str, alerts_p
 
     Empty batches write nothing and raise no alert. Rows are grouped into
     monitor batches by ``slot`` (a column expression) or, by default, by the
-    stream's batch id. Anomalies are written so that each monitor batch
-    replaces its own partition (a replay does not duplicate), then one alert
-    per monitor batch with anomalies is written the same way. Errors
+    stream's batch id. Anomalies and alerts are stored in the partition of
+    the stream's batch id (``epoch``), which a replay of that batch replaces,
+    so nothing is duplicated; one alert is raised per monitor batch with
+    anomalies. Errors
     propagate and fail the batch, so the checkpoint does not advance past it.
     """
     if batch.isEmpty():
@@ -32,8 +33,9 @@ def monitor_batch(batch: DataFrame, epoch_id: int, anomalies_path: str, alerts_p
             *detectors.ANOMALY_COLUMNS, "anomaly_type", "zscore", F.col("iso_pred").cast("int"),
             F.col("micro_batch").cast("bigint"), F.current_timestamp().alias("detected_at"))
         normal = normal.persist()
-        write_partitions(normal, anomalies_path, "micro_batch")
-        write_partitions(alerts.alert_digest(normal), alerts_path, "micro_batch")
+        epoch = F.lit(epoch_id).cast("bigint")
+        write_partitions(normal.withColumn("epoch", epoch), anomalies_path, "epoch")
+        write_partitions(alerts.alert_digest(normal).withColumn("epoch", epoch), alerts_path, "epoch")
         normal.unpersist()
     finally:
         rows.unpersist()
