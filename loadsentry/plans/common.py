@@ -17,7 +17,7 @@ MONITOR_BATCH_SECONDS = 30
 # Start of the current period; earlier rows are the baseline of drift reports.
 BASELINE_END = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
-# DuckDB spellings of the same derived columns, for the reference SQL.
+# DuckDB spellings of the same derived columns, for the SQL statements of the results.
 SQL_MICRO_BATCH = ("CAST(floor((epoch_us(ingested_at) - epoch_us(TIMESTAMPTZ '2026-03-01 00:00:00+00'))"
                    " / 30000000.0) AS BIGINT)")
 SQL_SEQ = ("CASE WHEN length(batch_id) > 14 AND regexp_full_match(left(batch_id, length(batch_id) - 14), '[0-9]+')"

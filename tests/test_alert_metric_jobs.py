@@ -1,4 +1,4 @@
-"""Alerting and metric jobs against their reference SQL, and the throttle's laws."""
+"""Alerting and metric jobs against their DuckDB SQL, and the throttle's laws."""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Detection jobs against their reference SQL, on the tiny and the odd tables."""
+"""Detection jobs against their DuckDB SQL, on the tiny and the odd tables."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Health, report and repair jobs against their reference SQL."""
+"""Health, report and repair jobs against their DuckDB SQL."""
 
 import pytest
 
