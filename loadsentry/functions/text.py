@@ -32,6 +32,11 @@ def exact_failed(c="process_status") -> Column:
     return F.coalesce(_col(c) == F.lit("failed"), F.lit(False))
 
 
+def failed_filter(c="process_status") -> Column:
+    """Row filter for exact ``failed`` status, in a form the Parquet reader can push down."""
+    return _col(c) == F.lit("failed")
+
+
 def exact_success(c="process_status") -> Column:
     """True only for the exact status text ``success``."""
     return F.coalesce(_col(c) == F.lit("success"), F.lit(False))

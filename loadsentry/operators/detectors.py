@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadsentry.functions.text import exact_failed
+from loadsentry.functions.text import failed_filter
 from loadsentry.operators.common import join_on_keys
 from loadsentry.operators.windows import HALO, trailing_frame, value_chunk
 
@@ -31,7 +31,7 @@ def failed_loads(df: DataFrame, keep: tuple = ()) -> DataFrame:
 
     ``FAILED``, `` failed`` and null do not match. Repeated rows stay repeated.
     """
-    return df.where(exact_failed("process_status")).select(
+    return df.where(failed_filter("process_status")).select(
         *_anomaly_cols(df), F.lit("failed").alias("anomaly_type"),
         F.lit(None).cast("double").alias("zscore"), *keep)
 

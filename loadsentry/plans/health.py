@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsentry.functions.text import exact_failed
+from loadsentry.functions.text import exact_failed, failed_filter
 from loadsentry.functions.times import seconds_between, utc_day, utc_floor, wire_time
 from loadsentry.operators import health
 from loadsentry.plans.common import SQL_SEQ, load_batches, sql_wire_time, with_seq
@@ -56,7 +56,7 @@ FROM s WHERE start IS NOT NULL GROUP BY ALL
 def top_failing_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tables with the most failed loads on each UTC day."""
     failed = (load_batches(spark, data_dir)
-              .where(exact_failed() & F.col("table_name").isNotNull())
+              .where(failed_filter() & F.col("table_name").isNotNull())
               .groupBy(utc_day("ingested_at").alias("day"), "table_name")
               .agg(F.count(F.lit(1)).alias("failed")))
     top = health.top_per_group(failed, ["day"], [F.col("failed").desc(), F.col("table_name").asc()], 5)
@@ -90,7 +90,7 @@ SELECT batch_id, table_name, start_time, ingested_at, delay_s FROM d WHERE delay
 
 def error_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed loads per normalised error message, tables affected, first and last occurrence."""
-    rows = load_batches(spark, data_dir).where(exact_failed())
+    rows = load_batches(spark, data_dir).where(failed_filter())
     return (rows.groupBy(health.normalized_message("error_message").alias("message"))
                 .agg(F.count(F.lit(1)).alias("failures"),
                      F.count_distinct("table_name").alias("tables"),
