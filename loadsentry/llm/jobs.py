@@ -10,12 +10,17 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadsentry.llm import decontaminate, packing, quality, simhash
+from loadsentry.llm import decontaminate, language, licenses, packing, pseudonyms, quality, scoring, simhash, wrappers
 from loadsentry.session import ensure_checkpoint_dir
 
 
+# Key of the pseudonyms where the session names none. Real corpora need a secret one.
+SECRET_SETTING, OPEN_SECRET = "spark.loadsentry.pseudonym.key", "not secret"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -51,3 +56,44 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles differ in few bits."""
     ensure_checkpoint_dir(spark)
     return simhash.simhash_groups(table(spark, data_dir, "documents"))
+
+
+def fold(key: str, folds: int) -> Column:
+    """Which of ``folds`` parts a row belongs to, by the CRC-32 of its key as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of two thirds of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    held_out = F.coalesce(fold("doc_id", 3) == 1, F.lit(False))
+    model = language.train_languages(docs.where(~held_out))
+    return language.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which licences the documents name, and where."""
+    return licenses.license_scan(table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    return spark.conf.get(SECRET_SETTING, OPEN_SECRET)
+
+
+def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with card, phone and other personal numbers, dates, mail addresses and access keys replaced."""
+    return pseudonyms.pseudonymize(table(spark, data_dir, "documents"), pseudonym_key(spark))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    ensure_checkpoint_dir(spark)
+    return wrappers.extract_main_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under models of six sevenths of the corpus."""
+    ensure_checkpoint_dir(spark)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
+    return scoring.text_scores(docs.withColumn("held_out", held_out), docs.where(~held_out), vocabulary())
