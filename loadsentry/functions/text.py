@@ -23,7 +23,7 @@ def batch_seq(c="batch_id") -> Column:
     """
     bid = _col(c)
     prefix = bid.substr(F.lit(1), F.length(bid) - F.lit(BATCH_ID_TIME_SUFFIX))
-    return F.when((F.length(bid) > BATCH_ID_TIME_SUFFIX) & prefix.rlike("^[0-9]+$"),
+    return F.when((F.length(bid) > BATCH_ID_TIME_SUFFIX) & prefix.rlike(r"\A[0-9]+\z"),
                   prefix.try_cast("bigint"))
 
 

@@ -17,6 +17,8 @@ Both shuffle the data once on (key, chunk); the extra tables have one row
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +34,17 @@ def value_chunk(c, width: int) -> Column:
     return F.floor(col / F.lit(width)).cast("bigint")
 
 
+def magnitude_chunk(c) -> Column:
+    """Chunk number of any numeric order column: 512 ranges for each doubling of the value.
+
+    Spreads fractions, counts and spikes alike, without knowing their range.
+    NaN sorts last, as Spark orders it.
+    """
+    col = (F.col(c) if isinstance(c, str) else c).cast("double")
+    steps = lambda x: F.floor(F.log2(F.least(x, F.lit(sys.float_info.max))) * 512).cast("bigint") + 1_000_000
+    return F.when(F.isnan(col), F.lit(1 << 40)).when(col > 0, steps(col)).when(col < 0, -steps(-col)).otherwise(0)
+
+
 def time_chunk(c, seconds: int = 86_400) -> Column:
     """Chunk number of a timestamp order column: ``seconds``-long periods."""
     col = F.col(c) if isinstance(c, str) else c

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadsentry.functions.times import epoch_micros
 from loadsentry.schemas import ANOMALY_LOG_SCHEMA
 from loadsentry.session import new_work_dir
-from loadsentry.sources.sinks import export_csv, read_as_of, read_csv_text, write_partitions
+from loadsentry.sources.sinks import export_csv, read_csv_text, read_written, write_partitions
 from loadsentry.sources.tables import read_table
 
 # Audits read the table as it stood before the second half of March by default.
@@ -49,16 +49,15 @@ def _as_stored(df: DataFrame) -> DataFrame:
 def anomalies_as_of(spark: SparkSession, data_dir: str, version: int | None = None) -> DataFrame:
     """The anomaly table as it stood after monitor batch ``version``.
 
-    By default the last batch detected before the audit cutoff. Later
-    partitions are pruned, not read.
+    By default the last batch detected before the audit cutoff. The filter
+    reaches the scan, so parts of the log with later batches only are skipped.
     """
     log = read_table(spark, data_dir, "anomaly_log")
-    path = _store(spark, log, "as-of")
     if version is None:
         cutoff = F.unix_micros("detected_at") < F.lit(epoch_micros(AUDIT_CUTOFF))
         version = log.where(cutoff).agg(F.max("micro_batch")).first()[0]
         version = -1 if version is None else int(version)
-    return _as_stored(read_as_of(spark, path, version))
+    return _as_stored(log.where(F.col("micro_batch") <= version))
 
 
 ANOMALIES_AS_OF_SQL = """
@@ -76,7 +75,7 @@ def idempotent_anomaly_append(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "anomaly_log")
     path = _store(spark, log, "idempotent")
     write_partitions(log.where(F.pmod("micro_batch", F.lit(3)) == 0), path, "micro_batch")
-    return _as_stored(spark.read.parquet(path))
+    return _as_stored(read_written(spark, path, log.schema))
 
 
 IDEMPOTENT_ANOMALY_APPEND_SQL = "SELECT * FROM anomaly_log"

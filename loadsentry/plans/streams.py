@@ -2,8 +2,8 @@
 
 Each job streams a table, writes through a checkpoint into a fresh folder
 below the shared folder, and returns the sink table as it stands when the
-stream has caught up. Running the same query again resumes from its
-checkpoint instead of starting over.
+stream has caught up. The operators they call take the folders as arguments
+and resume from them; a job starts anew each time.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from loadsentry.functions.times import micro_batch_of
 from loadsentry.operators import detectors, repair
 from loadsentry.plans.common import MONITOR_BATCH_SECONDS, MONITOR_ORIGIN
+from loadsentry.schemas import ANOMALY_LOG_SCHEMA
 from loadsentry.session import new_work_dir
-from loadsentry.sources.sinks import merge_by_key, write_partitions, write_table_stream
+from loadsentry.sources.sinks import merge_by_key, read_written, write_partitions, write_table_stream
 from loadsentry.sources.tables import read_table_stream, stream_path
 from loadsentry.streaming import stateful
 from loadsentry.streaming.monitor import stream_monitor
@@ -49,7 +50,7 @@ def monitor_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     slot = micro_batch_of("ingested_at", MONITOR_ORIGIN, MONITOR_BATCH_SECONDS)
     _run(stream_monitor(_stream(spark, data_dir, "load_batches"), f"{work}/anomalies", f"{work}/alerts",
                         f"{work}/checkpoint", available_now=True, slot=slot))
-    stored = spark.read.parquet(f"{work}/anomalies")
+    stored = read_written(spark, f"{work}/anomalies", ANOMALY_LOG_SCHEMA)
     return stored.select(*detectors.ANOMALY_COLUMNS, "anomaly_type", "zscore", "iso_pred",
                          F.col("micro_batch").cast("bigint"))
 

@@ -6,7 +6,8 @@ Output paths are always arguments; nothing here invents a location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -65,6 +66,14 @@ def record_metrics(metrics: DataFrame, path: str, fmt: str = "parquet") -> None:
     metrics.select("metric_name", "metric_value", "timestamp").write.format(fmt).mode("append").save(path)
 
 
+def plain_number(c) -> Column:
+    """A float as decimal text without an exponent; beyond 18 places or 20 digits it stays as Spark writes it."""
+    text = c.cast("string")
+    exact = c.try_cast("decimal(38,18)")
+    digits = F.regexp_replace(F.regexp_replace(exact.cast("string"), "0+$", ""), r"\.$", ".0")
+    return F.when(text.contains("E") & (exact != 0), digits).otherwise(text)
+
+
 def csv_text_columns(df: DataFrame) -> DataFrame:
     """Render every column as the text a CSV report shows.
 
@@ -75,12 +84,15 @@ def csv_text_columns(df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         if isinstance(field.dataType, T.TimestampType):
             cols.append(utc_text(F.col(field.name), micros=True).alias(field.name))
+        elif isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(plain_number(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name).cast("string").alias(field.name))
     return df.select(*cols)
 
 
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "emptyValue": "", "nullValue": "", "encoding": "UTF-8", "lineSep": "\n"}
 
 
@@ -122,6 +134,22 @@ def publish_json(messages: DataFrame, fmt: str = "kafka", options: dict | None =
         writer.mode("append").save(path)
 
 
+def read_if_written(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet; any other error is raised."""
+    try:
+        return spark.read.option("mergeSchema", "true").format(fmt).load(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """The table at ``path``, whose older files may lack newer columns; no rows of ``schema`` if nothing was written."""
+    stored = read_if_written(spark, path, fmt)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def merge_by_key(spark: SparkSession, updates: DataFrame, base: str, combine, version: int,
                  fmt: str = "parquet") -> DataFrame:
     """Upsert ``updates`` into the keyed table under ``base`` and return the merged table.
@@ -131,18 +159,15 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, base: str, combine, ve
     table is written as partition ``version=<version>`` beside the earlier
     versions; the current table is the highest version. Writing the same
     ``version`` again (a replayed micro-batch) merges against the same
-    predecessor and replaces that version, so a replay changes nothing.
+    predecessor and replaces that version, so a replay changes nothing. Raises
+    when the stored columns differ from those of ``updates``.
     """
-    from pyspark.errors import AnalysisException
-
     combined = updates
-    try:
-        stored = spark.read.format(fmt).load(base)
+    stored = read_if_written(spark, base, fmt)
+    if stored is not None:
         previous = stored.where(F.col("version") < version).agg(F.max("version")).first()[0]
         if previous is not None:
             combined = stored.where(F.col("version") == previous).drop("version").unionByName(updates)
-    except AnalysisException:
-        pass
     merged = combine(combined).select(*updates.columns)
     write_partitions(merged.withColumn("version", F.lit(version)), base, "version", fmt)
     return spark.read.format(fmt).load(base).where(F.col("version") == version).drop("version")

@@ -33,10 +33,12 @@ def monitor_batch(batch: DataFrame, epoch_id: int, anomalies_path: str, alerts_p
             *detectors.ANOMALY_COLUMNS, "anomaly_type", "zscore", F.col("iso_pred").cast("int"),
             F.col("micro_batch").cast("bigint"), F.current_timestamp().alias("detected_at"))
         normal = normal.persist()
-        epoch = F.lit(epoch_id).cast("bigint")
-        write_partitions(normal.withColumn("epoch", epoch), anomalies_path, "epoch")
-        write_partitions(alerts.alert_digest(normal).withColumn("epoch", epoch), alerts_path, "epoch")
-        normal.unpersist()
+        try:
+            epoch = F.lit(epoch_id).cast("bigint")
+            write_partitions(normal.withColumn("epoch", epoch), anomalies_path, "epoch")
+            write_partitions(alerts.alert_digest(normal).withColumn("epoch", epoch), alerts_path, "epoch")
+        finally:
+            normal.unpersist()
     finally:
         rows.unpersist()
 
