@@ -16,6 +16,9 @@ HOURLY_SUBJECT_SUFFIX = " UTC)"
 BODY_HEAD = "\U0001F6A8 Anomalies detected in table batch ingestion.\nTotal anomalies: "
 BODY_TAIL = "\nSee attached CSV for details."
 
+# Key of the alert from which a throttle goes on; it sorts before all others.
+BEFORE_ALL = -(1 << 62)
+
 # Severity of each detector type; any other type is medium.
 SEVERITY = {"failed": "critical", "zscore": "high"}
 
@@ -106,7 +109,7 @@ def _mark(gap_us: int):
 
 
 def throttle(candidates: DataFrame, time: str = "alert_time", key: str = "micro_batch",
-             gap_seconds: int = 3600, chunk_seconds: int = 86_400) -> DataFrame:
+             gap_seconds: int = 3600, chunk_seconds: int = 86_400, after: int | None = None) -> DataFrame:
     """Hourly throttle: a candidate passes when ``gap_seconds`` have gone by since the last one that passed.
 
     Candidates are taken in (time, key) order; the first passes; dropped
@@ -119,7 +122,16 @@ def throttle(candidates: DataFrame, time: str = "alert_time", key: str = "micro_
     where its chain ends for each such start. A small table of those options
     (at most one row per candidate of a day's first hour) is folded in order,
     and each day then marks its passes given the chosen start.
+
+    ``after`` is when an alert passed before all these candidates, in
+    microseconds since 1970; one that is older counts as raised then.
     """
+    if after is not None:
+        start = F.timestamp_micros(F.lit(after))
+        earlier = candidates.sparkSession.range(1).select(F.lit(BEFORE_ALL).alias(key), start.alias("_time"))
+        decided = throttle(candidates.select(F.col(key).cast("bigint"), F.greatest(time, start).alias("_time")).unionByName(
+            earlier), "_time", key, gap_seconds, chunk_seconds)
+        return candidates.join(decided.select(key, "passed", "last_passed_time"), key)
     gap_us, chunk_us = gap_seconds * 1_000_000, chunk_seconds * 1_000_000
     base = (candidates.select(F.col(key).alias("_id"), F.unix_micros(time).alias("_t"))
                       .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_us)).cast("bigint")))
@@ -136,15 +148,23 @@ def throttle(candidates: DataFrame, time: str = "alert_time", key: str = "micro_
 
 def hourly_reports(candidates: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Passed alerts of the hourly throttle with subject, body and the number suppressed before each."""
-    decided = throttle(candidates, gap_seconds=gap_seconds)
+    return passed_reports(throttle(candidates, gap_seconds=gap_seconds))
+
+
+def passed_reports(decided: DataFrame, after: int | None = None, waiting: int = 0) -> DataFrame:
+    """The passed alerts among the candidates that :func:`throttle` decided.
+
+    ``waiting`` candidates were suppressed earlier, since the alert that passed at ``after``.
+    """
     dropped = (decided.where(~F.col("passed")).groupBy("last_passed_time")
                       .agg(F.count(F.lit(1)).alias("suppressed")))
     passed = decided.where("passed")
     joined = passed.join(dropped, passed["last_passed_time"].eqNullSafe(dropped["last_passed_time"]), "left")
+    earlier = F.when(F.unix_micros(passed["last_passed_time"]) == F.lit(after), F.lit(waiting)).otherwise(F.lit(0))
     subject = F.concat(F.lit(HOURLY_SUBJECT_PREFIX), utc_text(passed["alert_time"]), F.lit(HOURLY_SUBJECT_SUFFIX))
     return joined.select("micro_batch", passed["alert_time"], subject.alias("subject"),
                          alert_body(passed["total_anomalies"]).alias("body"), passed["total_anomalies"],
-                         F.coalesce(F.col("suppressed"), F.lit(0)).alias("suppressed"))
+                         (F.coalesce(F.col("suppressed"), F.lit(0)) + earlier).alias("suppressed"))
 
 
 def severity_summary(anomalies: DataFrame, time: str = "detected_at") -> DataFrame:

@@ -1,9 +1,9 @@
 """Streaming jobs run to completion over the current tables (``availableNow``).
 
-Each job streams a table, writes through a checkpoint into a fresh folder
-below the shared folder, and returns the sink table as it stands when the
-stream has caught up. The operators they call take the folders as arguments
-and resume from them; a job starts anew each time.
+Each job streams a table, writes through a checkpoint into the folder ``work``
+and returns the sink table as it stands when the stream has caught up. Given
+the same folder again it goes on where it stopped; without one it starts anew
+in a fresh folder below the shared folder.
 """
 
 from __future__ import annotations
@@ -11,25 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsentry.functions.times import micro_batch_of
 from loadsentry.operators import detectors, repair
-from loadsentry.plans.common import MONITOR_BATCH_SECONDS, MONITOR_ORIGIN
-from loadsentry.schemas import ANOMALY_LOG_SCHEMA
+from loadsentry.plans.common import MONITOR_BATCH_SECONDS, MONITOR_ORIGIN, load_batches
+from loadsentry.schemas import ALERT_SCHEMA, ANOMALY_LOG_SCHEMA, ZSCORE_SCHEMA
 from loadsentry.session import new_work_dir
 from loadsentry.sources.sinks import merge_by_key, read_written, write_partitions, write_table_stream
 from loadsentry.sources.tables import read_table_stream, stream_path
 from loadsentry.streaming import stateful
-from loadsentry.streaming.monitor import stream_monitor
+from loadsentry.streaming.monitor import Slots, read_monitored, stream_monitor
 
+# New files taken up at once by jobs for which it does not matter how rows are grouped.
+FILES_PER_TRIGGER = 1000
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table_stream(spark, stream_path(data_dir, name), name)
+
+def _stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    return read_table_stream(spark, stream_path(data_dir, name), name, max_files_per_trigger=max_files)
 
 
 def _run(query) -> None:
     query.awaitTermination()
 
 
+def _run_each(stream: DataFrame, handle, work: str) -> None:
+    """Call ``handle(batch, epoch_id, work)`` for every micro-batch until the stream has caught up."""
+    _run(stream.writeStream.foreachBatch(lambda batch, epoch_id: handle(batch, epoch_id, work))
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+
+
 def _latest_version(spark: SparkSession, path: str) -> DataFrame:
     stored = spark.read.parquet(path)
     last = stored.agg(F.max("version")).first()[0]
@@ -44,29 +52,29 @@ def _versioned_writer(path: str, shape=None):
     return write
 
 
-def monitor_load_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_load_anomalies(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The monitor job: 30-second batches of the batches table -> normalised anomaly rows and alerts."""
-    work = new_work_dir(spark, "monitor")
-    slot = micro_batch_of("ingested_at", MONITOR_ORIGIN, MONITOR_BATCH_SECONDS)
-    _run(stream_monitor(_stream(spark, data_dir, "load_batches"), f"{work}/anomalies", f"{work}/alerts",
-                        f"{work}/checkpoint", available_now=True, slot=slot))
-    stored = read_written(spark, f"{work}/anomalies", ANOMALY_LOG_SCHEMA)
+    work = work or new_work_dir(spark, "monitor")
+    slots = Slots(lambda session: load_batches(session, data_dir), MONITOR_ORIGIN, MONITOR_BATCH_SECONDS)
+    _run(stream_monitor(_stream(spark, data_dir, "load_batches", FILES_PER_TRIGGER), work, f"{work}/checkpoint",
+                        available_now=True, slots=slots))
+    stored = read_monitored(spark, work, "anomalies", ANOMALY_LOG_SCHEMA)
     return stored.select(*detectors.ANOMALY_COLUMNS, "anomaly_type", "zscore", "iso_pred",
                          F.col("micro_batch").cast("bigint"))
 
 
-def stream_failed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failed_loads(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Continuously append failed loads (exact status) to the anomaly table."""
-    work = new_work_dir(spark, "failed")
-    rows = detectors.failed_loads(_stream(spark, data_dir, "load_batches"),
+    work = work or new_work_dir(spark, "failed")
+    rows = detectors.failed_loads(_stream(spark, data_dir, "load_batches", FILES_PER_TRIGGER),
                                   keep=(F.col("ingested_at").alias("detected_at"),))
     _run(write_table_stream(rows, f"{work}/anomalies", f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(f"{work}/anomalies")
 
 
-def stream_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_anomaly_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Running anomaly counts per table and detector type, kept in the stream's state."""
-    work = new_work_dir(spark, "anomaly-counts")
+    work = work or new_work_dir(spark, "anomaly-counts")
     counts = (_stream(spark, data_dir, "anomaly_log").groupBy("table_name", "anomaly_type")
               .agg(F.count(F.lit(1)).alias("anomalies"), F.max("detected_at").alias("last_detected_at")))
     query = (counts.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{work}/counts"))
@@ -75,19 +83,19 @@ def stream_anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_version(spark, f"{work}/counts")
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Drop producer retries from the topic stream: one record per distinct message body."""
-    work = new_work_dir(spark, "dedupe")
-    unique = stateful.dedupe_messages(_stream(spark, data_dir, "load_messages"))
+    work = work or new_work_dir(spark, "dedupe")
+    unique = stateful.dedupe_messages(_stream(spark, data_dir, "load_messages", FILES_PER_TRIGGER))
     _run(write_table_stream(unique, f"{work}/messages", f"{work}/checkpoint", available_now=True))
     return spark.read.parquet(f"{work}/messages")
 
 
-def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_metrics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Per-minute load latency and throughput, updated as commits arrive (late rows included)."""
     from loadsentry.functions.times import seconds_between, utc_floor, wire_time
 
-    work = new_work_dir(spark, "load-metrics")
+    work = work or new_work_dir(spark, "load-metrics")
     v = F.col("source_record_count")
     per_minute = (_stream(spark, data_dir, "load_batches")
                   .groupBy(utc_floor("ingested_at", 60).alias("timestamp"))
@@ -109,17 +117,16 @@ def stream_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_version(spark, f"{work}/metrics").select("metric_name", "metric_value", "timestamp")
 
 
-def stream_rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rolling_zscore(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Rolling z-score per table across micro-batches, the trailing counts kept as state."""
-    work = new_work_dir(spark, "rolling")
-    scored = stateful.stream_rolling_zscore(_stream(spark, data_dir, "load_batches"))
-    _run(write_table_stream(scored, f"{work}/zscores", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/zscores")
+    work = work or new_work_dir(spark, "rolling")
+    _run_each(_stream(spark, data_dir, "load_batches"), stateful.rolling_zscore_batch, work)
+    return read_written(spark, f"{work}/zscores", ZSCORE_SCHEMA).select(*ZSCORE_SCHEMA.names)
 
 
-def stream_table_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_table_last_status(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge each micro-batch's per-table status into the status board."""
-    work = new_work_dir(spark, "status-stream")
+    work = work or new_work_dir(spark, "status-stream")
     board_path = f"{work}/board"
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
@@ -131,11 +138,8 @@ def stream_table_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return _latest_version(spark, board_path).select(*repair.STATUS_COLUMNS)
 
 
-def stream_throttle_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_throttle_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The hourly throttle as a stream over the anomaly table; passed alerts go to the alerts table."""
-    work = new_work_dir(spark, "throttle-stream")
-    passed = stateful.stream_throttle(_stream(spark, data_dir, "anomaly_log"))
-    _run(write_table_stream(passed, f"{work}/alerts", f"{work}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{work}/alerts").select("micro_batch", "alert_time", "total_anomalies")
-
-
+    work = work or new_work_dir(spark, "throttle-stream")
+    _run_each(_stream(spark, data_dir, "anomaly_log"), stateful.throttle_batch, work)
+    return read_written(spark, f"{work}/alerts", ALERT_SCHEMA).select("micro_batch", "alert_time", "total_anomalies")

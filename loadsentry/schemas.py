@@ -67,3 +67,13 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
     T.StructField("total_anomalies", T.LongType()),
 ])
+
+# Rows beyond the threshold of the rolling z-score.
+ZSCORE_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("batch_id", T.StringType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("source_record_count", T.LongType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("zscore", T.DoubleType()),
+])

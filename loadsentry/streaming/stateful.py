@@ -1,94 +1,74 @@
-"""Stateful streaming operators: the alert throttle, rolling z-scores, dedupe and running boards."""
+"""Streaming operators that remember: the alert throttle, rolling z-scores and dedupe.
 
-from __future__ import annotations
+The throttle and the z-scores run the batch operators on each micro-batch and
+keep what the next one needs in a small table beside their output. Every table
+has a partition for each stream batch id (``epoch``): a replayed batch starts
+from what earlier ones left and replaces its own rows.
+"""
 
-from collections.abc import Iterator
+from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-THROTTLE_OUTPUT = "micro_batch long, alert_time timestamp, total_anomalies long, suppressed long"
 
+from loadsentry.functions.text import batch_seq
+from loadsentry.operators import alerts
+from loadsentry.operators.detectors import rolling_zscore
+from loadsentry.operators.windows import time_chunk
+from loadsentry.sources.sinks import read_if_written, write_partitions
 
-def _throttle_fn(gap_us: int):
-    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        last = state.get[0] if state.exists else None
-        pending = state.get[1] if state.exists else 0
-        rows = pdf.drop(columns=["_all"]).drop_duplicates()
-        cand = (rows.groupby("micro_batch", as_index=False)
-                    .agg(alert_time=("_t", "max"), total_anomalies=("_t", "size"))
-                    .sort_values(["alert_time", "micro_batch"], kind="mergesort"))
-        out = []
-        for mb, t, total in cand[["micro_batch", "alert_time", "total_anomalies"]].itertuples(index=False):
-            if last is None or t - last >= gap_us:
-                out.append((int(mb), int(t), int(total), int(pending)))
-                last, pending = int(t), 0
-            else:
-                pending += 1
-        state.update((last, pending))
-        res = pd.DataFrame(out, columns=["micro_batch", "_t", "total_anomalies", "suppressed"])
-        res["alert_time"] = pd.to_datetime(res["_t"], unit="us", utc=True)
-        yield res[["micro_batch", "alert_time", "total_anomalies", "suppressed"]]
-    return fn
 
+def throttle_batch(anomalies: DataFrame, epoch_id: int, folder: str, gap_seconds: int = 3600) -> None:
+    """Decide which alerts of ``anomalies`` pass, going on from the last one that passed before.
 
-def stream_throttle(anomalies: DataFrame, gap_seconds: int = 3600) -> DataFrame:
-    """The hourly throttle over a stream of anomaly rows whose monitor batches arrive whole.
-
-    One state value (the last passed alert time and the number suppressed
-    since) survives restarts in the checkpoint. Candidates of a micro-batch
-    are decided in (alert time, batch) order. All decisions are sequential,
-    so they run in one group per micro-batch; the trigger size bounds it.
+    Monitor batches must arrive whole. ``alerts`` below ``folder`` gets the
+    passed alerts and ``decisions`` every candidate. Decisions are written
+    last: what fails before that is decided again.
     """
-    rows = anomalies.select(*[F.col(c) for c in anomalies.columns if c != "detected_at"],
-                            F.unix_micros("detected_at").alias("_t"), F.lit(0).alias("_all"))
-    return rows.groupBy("_all").applyInPandasWithState(
-        _throttle_fn(gap_seconds * 1_000_000), THROTTLE_OUTPUT, "last long, pending long", "append",
-        GroupStateTimeout.NoTimeout)
-
-
-ROLLING_OUTPUT = "table_name string, batch_id string, seq long, source_record_count long, ingested_at timestamp, zscore double"
-
-
-def _rolling_fn(n: int, threshold: float):
-    def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        pdf = pdf.sort_values(["_t", "seq", "source_record_count"], kind="mergesort")
-        history = list(state.get[0]) if state.exists else []
-        values = np.asarray(history + pdf["source_record_count"].astype("float64").tolist())
-        h = len(history)
-        z = np.empty(len(pdf))
-        for i in range(len(pdf)):
-            w = values[max(0, h + i - (n - 1)): h + i + 1]
-            std = w.std()
-            z[i] = (w[-1] - w.mean()) / (std if std > 0 else 1.0)
-        state.update((values[-(n - 1):].astype("int64").tolist(),))
-        pdf = pdf.assign(zscore=z)
-        hit = pdf[np.abs(pdf["zscore"]) >= threshold]
-        out = hit.assign(ingested_at=pd.to_datetime(hit["_t"], unit="us", utc=True))
-        yield out[["table_name", "batch_id", "seq", "source_record_count", "ingested_at", "zscore"]]
-    return fn
-
-
-def stream_rolling_zscore(batches: DataFrame, n: int = 10, threshold: float = 2.5) -> DataFrame:
-    """Rolling z-score of record counts per table across micro-batches.
-
-    Each table's last ``n - 1`` counts are its state; rows of a micro-batch
-    are taken by commit time, counter and count, and a late row is scored
-    where it arrives.
+    stored = read_if_written(anomalies.sparkSession, f"{folder}/decisions")
+    last, waiting = None, 0
+    if stored is not None:
+        earlier = stored.where(F.col("epoch") < epoch_id)
+        last = earlier.where("passed").agg(F.max(F.unix_micros("alert_time"))).first()[0]
+        waiting = earlier.where(~F.col("passed") & (F.unix_micros("last_passed_time") == F.lit(last))).count()
+    decided = alerts.throttle(alerts.batch_candidates(anomalies), gap_seconds=gap_seconds, after=last).persist()
+    try:
+        epoch = F.lit(epoch_id).cast("bigint")
+        write_partitions(alerts.passed_reports(decided, last, waiting).withColumn("epoch", epoch),
+                         f"{folder}/alerts", "epoch")
+        write_partitions(decided.select("micro_batch", "alert_time", "total_anomalies", "passed", "last_passed_time",
+                                        epoch.alias("epoch")), f"{folder}/decisions", "epoch")
+    finally:
+        decided.unpersist()
+
+
+def rolling_zscore_batch(batches: DataFrame, epoch_id: int, folder: str, n: int = 10, threshold: float = 2.5) -> None:
+    """Z-test each record count against the up to ``n - 1`` counts of its table processed before it.
+
+    Rows of a micro-batch are taken by commit time, counter and count; a late
+    row is scored where it arrives. ``zscores`` below ``folder`` gets the rows
+    beyond ``threshold``, ``trailing`` each table's last ``n - 1`` counts.
     """
-    from loadsentry.functions.text import batch_seq
-
-    rows = (batches.withColumn("seq", batch_seq("batch_id"))
-                   .where(F.col("source_record_count").isNotNull() & F.col("seq").isNotNull())
-                   .select("table_name", "batch_id", "seq", F.col("source_record_count").cast("bigint"),
-                           F.unix_micros("ingested_at").alias("_t")))
-    return rows.groupBy("table_name").applyInPandasWithState(
-        _rolling_fn(n, threshold), ROLLING_OUTPUT, "counts array<long>", "append", GroupStateTimeout.NoTimeout)
+    new = batches.withColumn("seq", batch_seq("batch_id")).where(
+        F.col("source_record_count").isNotNull() & F.col("seq").isNotNull()).select(
+        F.lit(0).alias("place"), "table_name", "batch_id", "seq",
+        F.col("source_record_count").cast("bigint").alias("source_record_count"), "ingested_at")
+    stored = read_if_written(batches.sparkSession, f"{folder}/trailing")
+    rows = new
+    if stored is not None:
+        before = stored.where(F.col("epoch") < epoch_id)
+        last = before.agg(F.max("epoch")).first()[0]
+        rows = new.unionByName(before.where(F.col("epoch") == F.lit(last)).drop("epoch"))
+    order = ["place", "ingested_at", "seq", "source_record_count"]
+    # Rows of earlier micro-batches come first, whatever their commit time.
+    chunk = F.when(F.col("place") < 0, F.lit(-(1 << 40))).otherwise(time_chunk("ingested_at"))
+    scored = rolling_zscore(rows, "source_record_count", order, ["table_name"], n, threshold, chunk)
+    newest = Window.partitionBy("table_name").orderBy(*[F.col(c).desc() for c in order])
+    trailing = rows.withColumn("_n", F.row_number().over(newest)).where(F.col("_n") < n)
+    epoch = F.lit(epoch_id).cast("bigint")
+    write_partitions(scored.where("place = 0").drop("place").withColumn("epoch", epoch), f"{folder}/zscores", "epoch")
+    write_partitions(trailing.withColumn("place", -F.col("_n")).drop("_n").withColumn("epoch", epoch),
+                     f"{folder}/trailing", "epoch")
 
 
 def dedupe_messages(records: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loadsentry.operators import alerts
-from loadsentry.schemas import ANOMALY_LOG_SCHEMA, TOPIC_SCHEMA
+from loadsentry.plans import streams
+from loadsentry.schemas import ALERT_SCHEMA, TOPIC_SCHEMA
 from loadsentry.sources.tables import read_table_stream
 from loadsentry.sources.topic import parse_events
 from loadsentry.streaming.ingest import stream_ingest
-from loadsentry.streaming.stateful import stream_throttle
+from loadsentry.streaming.monitor import read_monitored
 from tests.oracle import assert_same_rows, spark_rows
 
 
@@ -50,21 +51,36 @@ def test_ingest_resumes_without_loss_or_duplicates(spark, odd_dir):
     assert_same_rows(spark_rows(got), spark_rows(parse_events(topic)), "resumed ingest")
 
 
-def test_throttle_state_survives_restart(spark, odd_dir):
-    work = tempfile.mkdtemp(prefix="throttle-restart-")
+def _in_steps(spark, table, name, key, job):
+    """Results of ``job`` on ``table`` whole, and of calling it again after each third of the rows was added."""
+    root = tempfile.mkdtemp(prefix="steps-")
+    table.write.parquet(f"{root}/whole/{name}.parquet")
+    for path in _write_parts(table.withColumn("_k", key), f"{root}/staged", "_k", 3):
+        spark.read.parquet(path).drop("_k").coalesce(1).write.mode("append").parquet(f"{root}/grown/{name}.parquet")
+        got = job(spark, f"{root}/grown", f"{root}/work")
+    return got, job(spark, f"{root}/whole"), f"{root}/work"
+
+
+def test_throttle_goes_on_after_a_stop(spark, odd_dir):
     log = spark.read.parquet(f"{odd_dir}/anomaly_log.parquet")
-    staged = _write_parts(log.withColumn("_k", F.col("micro_batch")), f"{work}/staged", "_k", 3)
-    source_dir = f"{work}/log"
+    got, whole, work = _in_steps(spark, log, "anomaly_log", F.col("micro_batch"), streams.stream_throttle_alerts)
+    assert_same_rows(spark_rows(got), spark_rows(whole), "throttle across restarts")
+    want = alerts.hourly_reports(alerts.batch_candidates(log))
+    assert_same_rows(spark_rows(spark.read.parquet(f"{work}/alerts").select(*want.columns)), spark_rows(want), "reports")
 
-    def run():
-        stream = read_table_stream(spark, source_dir, schema=ANOMALY_LOG_SCHEMA, max_files_per_trigger=1)
-        (stream_throttle(stream).writeStream.format("parquet").option("path", f"{work}/alerts")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
-    for path in staged:
-        spark.read.parquet(path).drop("_k").coalesce(1).write.mode("append").parquet(source_dir)
-        run()
-    got = spark.read.parquet(f"{work}/alerts").select("micro_batch", "alert_time", "total_anomalies", "suppressed")
-    want = alerts.hourly_reports(alerts.batch_candidates(log)).select(
-        "micro_batch", "alert_time", "total_anomalies", "suppressed")
-    assert_same_rows(spark_rows(got), spark_rows(want), "throttle across restarts")
+def test_monitor_judges_slots_whole_however_they_arrive(spark, odd_dir):
+    loads = spark.read.parquet(f"{odd_dir}/load_batches.parquet")
+    # Rows of the same slot land in different steps.
+    got, whole, work = _in_steps(spark, loads, "load_batches", F.pmod(F.xxhash64("batch_id", "source_record_count"), F.lit(1000)),
+                                 streams.monitor_load_anomalies)
+    assert_same_rows(spark_rows(got), spark_rows(whole), "monitor across restarts")
+    raised = read_monitored(spark, work, "alerts", ALERT_SCHEMA)
+    assert raised.count() == raised.select("micro_batch").distinct().count() == got.select("micro_batch").distinct().count()
+
+
+def test_rolling_zscore_goes_on_after_a_stop(spark, odd_dir):
+    loads = spark.read.parquet(f"{odd_dir}/load_batches.parquet")
+    got, whole, _ = _in_steps(spark, loads, "load_batches", F.unix_micros("ingested_at"), streams.stream_rolling_zscore)
+    assert whole.count() > 0
+    assert_same_rows(spark_rows(got), spark_rows(whole), "rolling z-score across restarts")
