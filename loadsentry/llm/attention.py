@@ -13,6 +13,8 @@ import numpy as np
 BLOCK = 16
 # Scores stop here, far above what training yields, so that exp stays finite.
 MOST = np.float32(60)
+# Windows scored at once, so that a batch stays in the processor's cache.
+SCORED = 128
 SHAPES = ("embed", "query", "key", "value", "distance", "out", "bias")
 
 
@@ -53,14 +55,36 @@ class Attention:
         return hidden.reshape(-1, hidden.shape[2]), weight, q, k, v, back
 
     def log_chances(self, windows: np.ndarray) -> np.ndarray:
-        """Log probability of what follows each newer position of ``windows`` (n, 48); 0 for padding."""
-        hidden = self.attend(windows[:, :2 * BLOCK])[0]
-        following = windows[:, 2 * BLOCK:].ravel()
-        real = following < self.classes
-        target = np.where(real, following, 0)
-        reached = (np.take(self.out.T, target, axis=0) * hidden).sum(axis=1) + self.bias[target]
-        total = np.exp(hidden @ self.out) @ np.exp(self.bias)
-        return np.where(real, reached - np.log(total), 0).reshape(-1, BLOCK)
+        """Log probability of what follows each newer position of ``windows`` (n, 48); 0 for padding.
+
+        A score depends on two classes and their distance alone, so it is
+        looked up in tables of all pairs and distances; see :meth:`attend`.
+        """
+        half, scale = MOST / 2, np.float32(self.query.shape[1] ** -0.5)
+        pairs = np.exp(np.minimum(self.query @ self.key.T * scale, half))
+        pairs[:, self.classes + 1] = 0
+        back = np.arange(BLOCK, 2 * BLOCK)[:, None] - np.arange(2 * BLOCK)
+        near = np.where(back < 0, 0, np.exp(np.minimum(self.distance[np.maximum(back, 0)], half)))
+        # The last column adds up the weights.
+        values = np.hstack([self.value, np.ones((len(self.value), 1), np.float32)])
+        reach, rates = np.ascontiguousarray(self.out.T), np.exp(self.bias)
+        chances = np.empty((len(windows), BLOCK), np.float32)
+        for at in range(0, len(windows), SCORED):
+            part = windows[at:at + SCORED].astype(np.intp)
+            own, known, following = part[:, BLOCK:2 * BLOCK], part[:, :2 * BLOCK], part[:, 2 * BLOCK:].ravel()
+            # Clipping changes no index here, but is faster than checking them.
+            weight = np.take(pairs, (own * len(pairs))[:, :, None] + known[:, None, :], mode="clip")
+            weight *= near
+            found = np.matmul(weight, np.take(values, known, axis=0, mode="clip"))
+            hidden = np.take(self.embed, own, axis=0) + found[:, :, :-1] / (found[:, :, -1:] + np.float32(1e-30))
+            hidden = hidden.reshape(-1, hidden.shape[2])
+            real = following < self.classes
+            target = np.where(real, following, 0)
+            reached = np.einsum("ij,ij->i", np.take(reach, target, axis=0), hidden) + self.bias[target]
+            total = hidden @ self.out
+            np.exp(total, out=total)
+            chances[at:at + SCORED] = np.where(real, reached - np.log(total @ rates), 0).reshape(-1, BLOCK)
+        return chances
 
     def gradient(self, known: np.ndarray, following: np.ndarray) -> np.ndarray:
         """Of the mean loss over ``following`` (n, 16), the classes that come next; padding counts nothing."""
