@@ -1,21 +1,19 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same few templates. The trees of a host's pages
-are aligned by simple tree matching: nodes whose text is the same on nearly all
-pages are template, and nodes whose text varies are slots for content. Each
-slot is then judged by its place (not in menus, headers, footers, sidebars,
-notices, adverts, forms or comments) and a page's text is what its slots hold.
-
-Every page takes part. Pages are first reduced to their outline, in which
-repeated siblings count once, and outlines and texts are counted by Spark. What
-meets in one task is only the different outlines of a host.
+Pages of one host come from the same few templates. The trees of all its pages
+are aligned with one tree of the host, which has every node that any page has:
+nodes are the same slot if their labels and those of all nodes above are equal.
+Text that most pages share in a slot is template, all other text is content.
+What remains is judged by its place (not in menus, headers, footers, sidebars,
+notices, adverts, forms or comments).
+
+Every page takes part, and copies of a page count once. The tree of a host is
+never in one place: its slots are rows that Spark counts.
 """
 
 from __future__ import annotations
 
-import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -33,137 +31,59 @@ BOILERPLATE = re.compile(
     r"social|related|recommended|comments?|replies|reply|respond|discussion|disqus|tags?|meta|byline|pagination|pager|"
     r"copyright|legal|skip|toolbar|contentinfo|complementary)\b")
 ARTICLE = re.compile(r"^(?:article|main)\b|\b(?:article|post|entry|story|content|main)(?:[-_]?(?:body|content|text))?\b")
-# A node is template if this share of a host's pages has the same text there.
+# A slot is template if this share of the host's pages that have it has the same text there.
 SAME_SHARE = 0.6
+# Different pages that a slot, and a text in it, must have to be template.
 MIN_PAGES = 4
-# Characters of an outline that is aligned; a page beyond is judged by its places alone.
-MAX_OUTLINE = 4_000
 
 
-def outline(node: Node) -> list:
-    """[label, the nodes of the page it stands for, children]; siblings with equal labels count once."""
-    return merged(node.label, [node])
-
-
-def merged(label: str, nodes: list[Node]) -> list:
-    groups: dict[str, list[Node]] = {}
-    for node in nodes:
-        for child in node.children:
-            groups.setdefault(child.label, []).append(child)
-    return [label, nodes, [merged(name, same) for name, same in groups.items()]]
-
+def is_boilerplate(node: Node) -> bool:
+    return node.tag in BOILERPLATE_TAGS or (
+        " " in node.label and not ARTICLE.search(node.label) and bool(BOILERPLATE.search(node.label.split(" ", 1)[1])))
 
-def labels(tree: list) -> list:
-    return [tree[0], [labels(child) for child in tree[2]]]
 
+def signed_hash(text: str, seed: int) -> int:
+    import xxhash
 
-def walk(tree: list, above: str = "") -> Iterator[tuple[str, list]]:
-    """Every node with its path of labels, which is unique as siblings differ."""
-    path = f"{above}/{tree[0]}"
-    yield path, tree
-    for child in tree[-1]:
-        yield from walk(child, path)
+    value = xxhash.xxh64_intdigest(text.encode(), seed & (1 << 64) - 1)
+    return value - (1 << 64) if value >> 63 else value
 
 
-def match_trees(a: list, b: list) -> tuple[int, list]:
-    """Simple tree matching of two label trees: the most nodes that can be paired, and those pairs.
+def page_slots(root: Node, blocks: list[str]) -> Iterator[tuple[int, int, list[Node]]]:
+    """Each slot in which the page has text, that text in its slot, both hashed, and the nodes that hold it.
 
-    Paired nodes have equal labels and paired parents, and keep the order of
-    siblings.
+    Siblings with equal labels are one slot. Boilerplate is left out.
     """
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[1], b[1]
-    best = [[(0, None)] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            score, pairs = match_trees(x, y)
-            options = [(best[i - 1][j][0], ("up", None)), (best[i][j - 1][0], ("left", None)),
-                       (best[i - 1][j - 1][0] + score, ("both", pairs))]
-            best[i][j] = max(options, key=lambda o: o[0])
-    found, i, j = [(a, b)], len(left), len(right)
-    while i and j:
-        step, pairs = best[i][j][1]
-        if step == "both":
-            found += pairs
-        i, j = i - (step != "left"), j - (step != "up")
-    return best[-1][-1][0] + 1, found
-
-
-def induce(rows: pd.DataFrame) -> list[str]:
-    """Paths of the template nodes of one host.
-
-    ``rows``: ``outline``, ``path`` of a node, ``pages`` with text there and
-    ``same``, how many share its most frequent text.
-    """
-    pages = rows.groupby("outline")["pages"].max().sort_values(ascending=False, kind="stable")
-    counts = {(o, n): (p, s) for o, n, p, s in zip(rows["outline"], rows["path"], rows["pages"], rows["same"], strict=True)}
-    slots: list[Counter] = []
-    known: list[tuple[list, dict[int, int]]] = []  # trees seen, and the slot of each of their nodes
-    members: dict[str, set[int]] = {}
-    for text in pages.index:
-        tree = json.loads(text)
-        nodes = list(walk(tree))
-        place = {}
-        if known:
-            score, pairs, slot_of = max(((*match_trees(old, tree), of) for old, of in known[:8]), key=lambda x: x[0])
-            place = {id(new): slot_of[id(old)] for old, new in pairs}
-        for path, node in nodes:
-            slot = place.setdefault(id(node), len(slots))
-            if slot == len(slots):
-                slots.append(Counter())
-            members.setdefault(path, set()).add(slot)
-            found, same = counts.get((text, path), (0, 0))
-            slots[slot].update(pages=found, same=same)
-        known.append((tree, place))
-    varying = any(s["pages"] >= MIN_PAGES and s["same"] < SAME_SHARE * s["pages"] for s in slots)
-    fixed = {i for i, s in enumerate(slots) if s["pages"] >= MIN_PAGES and s["same"] >= SAME_SHARE * s["pages"]}
-    return sorted(path for path, own in members.items() if own <= fixed) if varying else []
-
-
-def page_slots(html: str) -> tuple[str, list[tuple[str, str]]]:
-    """The page's outline as JSON, and the path and own text of each of its nodes that has any."""
-    root, blocks = parse(html)
-    tree = outline(root)
-    found = [(path, "\n".join(blocks[b] for part in node[1] for b in part.blocks)) for path, node in walk(tree)]
-    return json.dumps(labels(tree), ensure_ascii=False, separators=(",", ":")), [x for x in found if x[1]]
-
-
-def is_boilerplate(node: Node) -> bool:
-    return node.tag in BOILERPLATE_TAGS or (
-        " " in node.label and not ARTICLE.search(node.label) and bool(BOILERPLATE.search(node.label.split(" ", 1)[1])))
-
-
-def main_text(html: str, template: set[str]) -> str:
-    """The article of a page of a host that has the paths of ``template``."""
-    root, blocks = parse(html)
-    fixed = {id(part) for path, node in walk(outline(root)) if path in template for part in node[1]} if template else set()
-    size: dict[int, int] = {}
-    kept: dict[int, list[int]] = {}
-
-    def collect(node: Node) -> list[int]:
-        if is_boilerplate(node):
-            return []
-        own = list(node.blocks) if id(node) not in fixed else []
-        for child in node.children:
-            own += collect(child)
-        kept[id(node)] = sorted(own)
-        size[id(node)] = sum(len(blocks[b]) for b in own)
-        return own
-
-    collect(root)
-    # The article element with the most text, if the page marks one; else the whole page.
-    marked, stack = [], [root]
+    stack = [(0, [root])]
     while stack:
-        node = stack.pop()
-        if id(node) not in kept:
+        slot, nodes = stack.pop()
+        own = [blocks[b] for node in nodes for b in node.blocks]
+        if own:
+            yield slot, signed_hash("\n".join(own), slot), nodes
+        kinds: dict[str, list[Node]] = {}
+        for node in nodes:
+            for child in node.children:
+                if not is_boilerplate(child):
+                    kinds.setdefault(child.label, []).append(child)
+        stack += [(signed_hash(kind, slot), same) for kind, same in kinds.items()]
+
+
+def article(root: Node, blocks: list[str], template: set[int]) -> str:
+    """What the page's largest article element holds, or the whole page if it marks none, without boilerplate and ``template``."""
+    fixed = {id(node) for _, text, nodes in page_slots(root, blocks) if text in template for node in nodes} if template else set()
+    parts: dict[int, list[int]] = {}  # blocks by the article element that holds them; 0 is none
+    stack = [(root, 0)]
+    while stack:
+        node, inside = stack.pop()
+        if is_boilerplate(node):
             continue
-        if ARTICLE.search(node.label) and size[id(node)]:
-            marked.append(node)
-        else:
-            stack += node.children
-    chosen = max(marked, key=lambda n: size[id(n)], default=root)
-    return "\n".join(blocks[b] for b in kept.get(id(chosen), []))
+        inside = inside or (id(node) if ARTICLE.search(node.label) else 0)
+        if id(node) not in fixed and node.blocks:
+            parts.setdefault(inside, []).extend(node.blocks)
+        stack += [(child, inside) for child in node.children]
+    others = parts.pop(0, [])
+    chosen = max(parts.values(), key=lambda part: sum(len(blocks[b]) for b in part), default=others)
+    return "\n".join(blocks[b] for b in sorted(chosen))
 
 
 def host_of(url: str) -> F.Column:
@@ -171,25 +91,28 @@ def host_of(url: str) -> F.Column:
 
 
 def induce_templates(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """``host`` and the paths of its ``template`` nodes, learned from every page."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``host``, hashed, and its ``template``: hashes of texts in their slots, learned from every page."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            seen: Counter = Counter()
-            for host, page in zip(batch["host"], batch["html"], strict=True):
-                text, nodes = page_slots(page)
-                if len(text) <= MAX_OUTLINE:
-                    seen.update((host, text, path, own) for path, own in nodes)
-            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["host", "outline", "path", "own", "n"])
-
-    hosts = pages.select(host_of(url).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    counted = hosts.mapInPandas(count, "host string, outline string, path string, own string, n bigint")
-    texts = counted.groupBy("host", "outline", "path", F.xxhash64("own").alias("own")).agg(F.sum("n").alias("n"))
-    slots = texts.groupBy("host", "outline", "path").agg(F.sum("n").alias("pages"), F.max("n").alias("same"))
-
-    def learn(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [key[0]], "template": [json.dumps(induce(rows), ensure_ascii=False)]})
-
-    return slots.groupBy("host").applyInPandas(learn, "host string, template string")
+            rows = set()
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                root, blocks = parse(html)
+                page = signed_hash(article(root, blocks, set()), 0)  # copies may differ in their adverts
+                rows.update((host, page, slot, text) for slot, text, _ in page_slots(root, blocks))
+            yield pd.DataFrame(list(rows), columns=["host", "page", "slot", "text"], dtype="int64")
+
+    read_pages = pages.select(F.xxhash64(host_of(url)).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
+    nodes = read_pages.mapInPandas(read, "host bigint, page bigint, slot bigint, text bigint")
+    once = nodes.groupBy("host", "page", "slot").agg(F.min("text").alias("text"))
+    texts = once.groupBy("host", "slot", "text").agg(F.count(F.lit(1)).alias("n"))
+    slots = texts.groupBy("host", "slot").agg(
+        F.sum("n").alias("pages"), F.max("n").alias("same"),
+        F.collect_list(F.when(F.col("n") >= MIN_PAGES, F.col("text"))).alias("shared")).where(F.col("pages") >= MIN_PAGES)
+    fixed = F.col("same") >= SAME_SHARE * F.col("pages")
+    # Where nothing varies, nothing tells template from content.
+    return slots.groupBy("host").agg(
+        F.max(~fixed).alias("varies"), F.flatten(F.collect_list(F.when(fixed, F.col("shared")))).alias("template")).where(
+        "varies").select("host", F.array_join(F.array_sort("template").cast("array<string>"), " ").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", out: str = "text") -> DataFrame:
@@ -202,14 +125,14 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", ou
     """
     rules = induce_templates(pages, url, html).select(
         F.col("host").alias("_h"), F.col("template").alias("_rules")).checkpoint()
-    joined = pages.drop(out, "n_chars").withColumn("_host", host_of(url)).join(
+    joined = pages.drop(out, "n_chars").withColumn("_host", F.xxhash64(host_of(url))).join(
         bounded_broadcast(rules, 20_000), F.col("_host") == F.col("_h"), "left")
 
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[str, set[str]] = {}
+        known: dict[str, set[int]] = {}
         for texts, templates in batches:
-            known = {t: known.get(t) or set(json.loads(t)) for t in templates.dropna().unique()}
-            yield pd.Series([main_text(h, known.get(t, set())) for h, t in zip(texts, templates, strict=True)], dtype=object)
+            known = {t: known.get(t) or set(map(int, t.split())) for t in templates.dropna().unique()}
+            yield pd.Series([article(*parse(h), known.get(t, set())) for h, t in zip(texts, templates, strict=True)], dtype=object)
 
     main = F.pandas_udf(run, "string")
     return joined.withColumn(out, main(F.coalesce(F.col(html), F.lit("")), F.col("_rules"))).withColumn(

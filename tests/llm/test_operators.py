@@ -187,6 +187,26 @@ def test_main_text_of_pages_with_a_shared_template(spark):
     assert sorted(got) == sorted([f"Title {i}\nFirst & {i} part\nSecond {i}" for i in range(8)] + ["", "", "only <text"])
 
 
+def page_texts(spark, pages):
+    rows = [(i, "http://a.example/", p) for i, p in enumerate(pages)]
+    table = spark.createDataFrame(rows, "i int, url string, html string")
+    return [r.text for r in wrappers.extract_main_text(table).orderBy("i").collect()]
+
+
+def test_texts_that_differ_are_no_template(spark):
+    # Made-up pages: eight share an outline with a heading of its own, twelve have an outline each.
+    pages = [f"<h1>Title {i}</h1><h2>Part {i}</h2><p>Text {i}</p>" for i in range(8)]
+    pages += [f"<h1>Title {i}</h1><p>Text {i}</p>" + f"<div class='{'x' * i}'></div>" for i in range(8, 20)]
+    assert page_texts(spark, pages) == [re.sub(r"\n+", "\n", re.sub("<[^>]*>", "\n", p)).strip() for p in pages]
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up pages: the only table stands in copies of one article, which differ in an advert.
+    pages = [f"<p>Text {i}</p>" for i in range(8)]
+    pages += [f"<p>Prices</p><table><tr><td>Bread 2</table><aside>Ad {i}</aside>" for i in range(5)]
+    assert page_texts(spark, pages)[8:] == ["Prices\nBread 2"] * 5
+
+
 def test_edits_are_counted_like_new_texts(model, monkeypatch):
     monkeypatch.setattr(edits, "LEAF", 8)
     encoder, draw = TextEncoder(model), random.Random(3)
