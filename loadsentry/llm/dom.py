@@ -10,7 +10,10 @@ RAW = "script|style|noscript|template|textarea|svg|iframe|object|select|title"
 TAG = re.compile(
     rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})\b[^>]*>.*?(?:</(?P=raw)\s*>|$)|<(?P<end>/)?(?P<name>[a-zA-Z][\w:-]*)"
     r"""(?P<attributes>(?:[^<>"']|"[^"]*"|'[^']*')*)/?>|<[!?/][^>]*>""", re.DOTALL | re.IGNORECASE)
-ROLE = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+ROLE = re.compile(r"""\b(class|id|role|aria-label|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+# Attributes that may differ on every page.
+OWN_NAMES = {"id", "aria-label"}
+NUMBER = re.compile(r"\d+")
 # Elements without content, and those that only mark text inside a block.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike
@@ -23,11 +26,17 @@ STOPS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 
 @dataclass(slots=True)
 class Node:
-    """An element: its label (tag and roles), children, and the numbers of its text blocks."""
+    """An element: its label (tag and roles), children, and the numbers of its text blocks.
+
+    ``kind`` is the label without numbers and without the names in ``own``,
+    which may be those of a single page.
+    """
 
     tag: str
     label: str
     parent: Node | None = None
+    kind: str = ""
+    own: str = ""
     children: list[Node] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
@@ -80,8 +89,11 @@ def parse(html: str) -> tuple[Node, list[str]]:
                 node = node.parent
             if node.tag in CLOSES[tag]:
                 here = node.parent
-        roles = " ".join(a or b or c for a, b, c in ROLE.findall(m["attributes"])).lower() if m["attributes"] else ""
-        node = Node(tag, f"{tag} {roles}".strip(), here)
+        roles = [(k.lower(), (a or b or c).lower()) for k, a, b, c in ROLE.findall(m["attributes"])] if m["attributes"] else []
+        node = Node(tag, " ".join([tag, *(v for _, v in roles)]).strip(), here, tag)
+        if roles:
+            node.kind = NUMBER.sub("", " ".join([tag, *(v for k, v in roles if k not in OWN_NAMES)]))
+            node.own = NUMBER.sub("", " ".join(v for k, v in roles if k in OWN_NAMES))
         here.children.append(node)
         if tag not in VOID:
             here = node

@@ -2,7 +2,7 @@
 
 Pages of one host come from the same few templates. The trees of all its pages
 are aligned with one tree of the host, which has every node that any page has:
-nodes are the same slot if their labels and those of all nodes above are equal.
+nodes are the same slot if their kinds and those of all nodes above are equal.
 Text that most pages share in a slot is template, all other text is content.
 What remains is judged by its place (not in menus, headers, footers, sidebars,
 notices, adverts, forms or comments).
@@ -52,7 +52,8 @@ def signed_hash(text: str, seed: int) -> int:
 def page_slots(root: Node, blocks: list[str]) -> Iterator[tuple[int, int, list[Node]]]:
     """Each slot in which the page has text, that text in its slot, both hashed, and the nodes that hold it.
 
-    Siblings with equal labels are one slot. Boilerplate is left out.
+    Siblings of one kind are one slot, unless names of their own tell them
+    apart. Boilerplate is left out.
     """
     stack = [(0, [root])]
     while stack:
@@ -60,12 +61,15 @@ def page_slots(root: Node, blocks: list[str]) -> Iterator[tuple[int, int, list[N
         own = [blocks[b] for node in nodes for b in node.blocks]
         if own:
             yield slot, signed_hash("\n".join(own), slot), nodes
-        kinds: dict[str, list[Node]] = {}
+        kinds: dict[str, dict[str, list[Node]]] = {}
         for node in nodes:
             for child in node.children:
                 if not is_boilerplate(child):
-                    kinds.setdefault(child.label, []).append(child)
-        stack += [(signed_hash(kind, slot), same) for kind, same in kinds.items()]
+                    kind = child.tag if child.tag in ("html", "body") else child.kind
+                    kinds.setdefault(kind, {}).setdefault(child.own, []).append(child)
+        for kind, named in kinds.items():
+            for name, same in named.items():
+                stack.append((signed_hash(f"{kind}#{name}" if len(named) > 1 else kind, slot), same))
 
 
 def article(root: Node, blocks: list[str], template: set[int]) -> str:

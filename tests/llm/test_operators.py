@@ -207,6 +207,14 @@ def test_copies_of_a_page_are_no_template(spark):
     assert page_texts(spark, pages)[8:] == ["Prices\nBread 2"] * 5
 
 
+def test_templates_are_learned_across_names_of_single_pages(spark):
+    # Made-up pages: every page has names of its own, so no two outlines are equal.
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    pages = [f'<body id="on-{name(i)}"><div id="x">Home Contact</div><div id="y"><section id="post-{i}"><p>Text {i}</p>'
+             f'<div class="k-{i}">Read on</div></section></div></body>' for i in range(12)]
+    assert page_texts(spark, pages) == [f"Text {i}" for i in range(12)]
+
+
 def test_edits_are_counted_like_new_texts(model, monkeypatch):
     monkeypatch.setattr(edits, "LEAF", 8)
     encoder, draw = TextEncoder(model), random.Random(3)
