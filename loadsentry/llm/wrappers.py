@@ -23,14 +23,21 @@ from pyspark.sql import functions as F
 from loadsentry.llm.dom import Node, parse
 from loadsentry.llm.text import bounded_broadcast
 
+# Elements that hold the whole page, whatever their roles say.
+PAGE_TAGS = {"#", "html", "body"}
 # Elements and role words that never hold the article.
-BOILERPLATE_TAGS = set("nav header footer aside form button dialog menu figure head".split())
+BOILERPLATE_TAGS = set("nav header footer aside form button dialog menu head".split())
 BOILERPLATE = re.compile(
     r"\b(?:nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widget|ads?|advert\w*|banner|"
     r"promo\w*|sponsor\w*|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|signup|login|form|search|share|"
     r"social|related|recommended|comments?|replies|reply|respond|discussion|disqus|tags?|meta|byline|pagination|pager|"
     r"copyright|legal|skip|toolbar|contentinfo|complementary)\b")
 ARTICLE = re.compile(r"^(?:article|main)\b|\b(?:article|post|entry|story|content|main)(?:[-_]?(?:body|content|text))?\b")
+# Roles named after the article that are not part of it, such as post-comments or main-menu.
+BESIDE_ARTICLE = re.compile(
+    r"(?<![\w-])(?:main[-_]header|(?:article|post|entry|story|content|main)s?[-_](?:nav|navbar|navigation|menu|breadcrumbs?|footer|"
+    r"sidebar|aside|widget|ads?|banner|promo|newsletter|share|social|related|recommended|comments?|replies|respond|tags?|"
+    r"meta|byline|pagination|pager))(?![\w-])")
 # A slot is template if this share of the host's pages that have it has the same text there.
 SAME_SHARE = 0.6
 # Different pages that a slot, and a text in it, must have to be template.
@@ -38,8 +45,13 @@ MIN_PAGES = 4
 
 
 def is_boilerplate(node: Node) -> bool:
-    return node.tag in BOILERPLATE_TAGS or (
-        " " in node.label and not ARTICLE.search(node.label) and bool(BOILERPLATE.search(node.label.split(" ", 1)[1])))
+    if node.tag in BOILERPLATE_TAGS:
+        return True
+    if node.tag in PAGE_TAGS or " " not in node.label:
+        return False
+    if ARTICLE.search(node.label):
+        return bool(BESIDE_ARTICLE.search(node.label))
+    return bool(BOILERPLATE.search(node.label.split(" ", 1)[1]))
 
 
 def signed_hash(text: str, seed: int) -> int:
@@ -65,7 +77,7 @@ def page_slots(root: Node, blocks: list[str]) -> Iterator[tuple[int, int, list[N
         for node in nodes:
             for child in node.children:
                 if not is_boilerplate(child):
-                    kind = child.tag if child.tag in ("html", "body") else child.kind
+                    kind = child.tag if child.tag in PAGE_TAGS else child.kind
                     kinds.setdefault(kind, {}).setdefault(child.own, []).append(child)
         for kind, named in kinds.items():
             for name, same in named.items():
@@ -73,21 +85,20 @@ def page_slots(root: Node, blocks: list[str]) -> Iterator[tuple[int, int, list[N
 
 
 def article(root: Node, blocks: list[str], template: set[int]) -> str:
-    """What the page's largest article element holds, or the whole page if it marks none, without boilerplate and ``template``."""
+    """What the page's article elements hold, or the whole page if it marks none, without boilerplate and ``template``."""
     fixed = {id(node) for _, text, nodes in page_slots(root, blocks) if text in template for node in nodes} if template else set()
-    parts: dict[int, list[int]] = {}  # blocks by the article element that holds them; 0 is none
-    stack = [(root, 0)]
+    marked: list[int] = []
+    others: list[int] = []
+    stack = [(root, False)]
     while stack:
         node, inside = stack.pop()
         if is_boilerplate(node):
             continue
-        inside = inside or (id(node) if ARTICLE.search(node.label) else 0)
-        if id(node) not in fixed and node.blocks:
-            parts.setdefault(inside, []).extend(node.blocks)
+        inside = inside or node.tag not in PAGE_TAGS and bool(ARTICLE.search(node.label))
+        if id(node) not in fixed:
+            (marked if inside else others).extend(node.blocks)
         stack += [(child, inside) for child in node.children]
-    others = parts.pop(0, [])
-    chosen = max(parts.values(), key=lambda part: sum(len(blocks[b]) for b in part), default=others)
-    return "\n".join(blocks[b] for b in sorted(chosen))
+    return "\n".join(blocks[b] for b in sorted(marked or others))
 
 
 def host_of(url: str) -> F.Column:

@@ -215,6 +215,14 @@ def test_templates_are_learned_across_names_of_single_pages(spark):
     assert page_texts(spark, pages) == [f"Text {i}" for i in range(12)]
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    # Made-up page.
+    page = ('<body class="has-sidebar"><div class="main-menu">Home</div><div class="post-title">Title</div><div class="content">Short</div>'
+            '<div class="x">Other</div><div class="content">The longer part<figure><table><tr><td>1</table><figcaption>Caption</figcaption>'
+            '</figure></div><div class="post-comments">Nice</div></body>')
+    assert page_texts(spark, [page]) == ["Title\nShort\nThe longer part\n1\nCaption"]
+
+
 def test_edits_are_counted_like_new_texts(model, monkeypatch):
     monkeypatch.setattr(edits, "LEAF", 8)
     encoder, draw = TextEncoder(model), random.Random(3)
