@@ -215,6 +215,14 @@ def test_templates_are_learned_across_names_of_single_pages(spark):
     assert page_texts(spark, pages) == [f"Text {i}" for i in range(12)]
 
 
+def test_templates_are_learned_from_long_outlines_and_many_layouts(spark):
+    # Made-up pages: twelve layouts with long lists of classes, and a notice that stands on one page of each of them.
+    long = " ".join(f"style{chr(97 + i % 26)}{'z' * (i // 26)}" for i in range(600))
+    pages = [f'<div class="x1">Home Contact</div><div class="{long}"><p>Text {i}</p></div>' + "<section>" * (i + 1) + f"<p>More {i}</p>"
+             for i in range(12)]
+    assert page_texts(spark, pages) == [f"Text {i}\nMore {i}" for i in range(12)]
+
+
 def test_all_parts_of_an_article_are_kept(spark):
     # Made-up page.
     page = ('<body class="has-sidebar"><div class="main-menu">Home</div><div class="post-title">Title</div><div class="content">Short</div>'
