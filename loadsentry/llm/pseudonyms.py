@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card and phone numbers, network addresses and dates are first validated. Their
-value is then permuted by a keyed Feistel network within all values of the same
+Card, account, social security and phone numbers, network addresses and dates
+are first validated. Their value is then permuted by a keyed Feistel network within all values of the same
 format: a card number stays a valid card number and a date a date, equal values
 get equal pseudonyms in every document, and the holder of the key can turn them
 back. Mail addresses and access keys, which have no numeric value, get keyed
@@ -20,15 +20,26 @@ from loadsentry.llm.text import let
 ROUNDS = 10
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
-         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w.-])\d{3}-\d{3}-\d{4}(?![\w-])")
-CARD = r"(?<![\w.-])(?:\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{13,18})(?![\w-])"
+         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w.-])\d{3}(?<dash>[.-])\d{3}\k<dash>\d{4}(?![\w-]|\.\d)")
+CARD = r"(?<![\w.-])(?:\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}(?<bar>[ -])\d{6}\k<bar>\d{4,5}|\d{13,18})(?![\w-])"
+SOCIAL_SECURITY = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
+# Countries by the length of their account numbers (IBAN).
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+ACCOUNT = r"(?<!\w)(?=[A-Z]{2}\d\d)(?:" + "|".join(
+    rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items()) + r")(?!\w)"
 ADDRESS = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
 DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])|(?<![\w.-])\d{2}(?<dot>[./])\d{2}\k<dot>\d{4}(?![\w-])"
 ACCESS_KEY = r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)(?=[0-9a-f]*\d)(?=[0-9a-f]*[a-f])[0-9a-f]{40}(?!\w)"
-ANY = "|".join((EMAIL, ACCESS_KEY, DATE, ADDRESS, PHONE, CARD))
-KINDS = ("email", "access_key", "date", "address", "phone", "card")
+ANY = "|".join((EMAIL, ACCESS_KEY, ACCOUNT, DATE, ADDRESS, SOCIAL_SECURITY, PHONE, CARD))
+KINDS = ("email", "access_key", "account", "date", "address", "social_security", "phone", "card")
 # 270 * 271 days from this one on, to the year 2100, are permuted among themselves.
 FIRST_DAY, DAY_ROWS, DAY_COLUMNS = "1900-01-01", 270, 271
+# So are the 210 * 211 of them that are the 13th of a month or later, which alone show that the month comes first.
+LATE_ROWS, LATE_COLUMNS = 210, 211
 
 
 def digest(secret: str, *parts: Column) -> Column:
@@ -60,7 +71,7 @@ def feistel(left: Column, right: Column, n_left: Column, n_right: Column, secret
 
 
 def permute_digits(digits: Column, secret: str, kind: str, inverse: bool) -> Column:
-    """Another string of as many digits; strings of 2 to 18 digits are permuted one to one."""
+    """Another string of as many digits; strings of 2 to 30 digits are permuted one to one."""
     half = F.floor(F.length(digits) / 2).cast("int")
     size = lambda n: F.pow(F.lit(10), n).cast("bigint")
     left, right = F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, F.length(digits))
@@ -89,17 +100,77 @@ def in_format(template: Column, digits: Column) -> Column:
 
 
 def other_date(value: Column, secret: str, inverse: bool) -> Column:
-    """Another date in the same format; null if ``value`` is no date of the permuted range."""
+    """Another date in the same format; null if ``value`` is no date of the permuted range.
+
+    Where the year comes last, the day comes first unless only the month can.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
     iso = value.rlike(r"^\d{4}-")
-    text = F.when(iso, value).otherwise(F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
-    day = F.datediff(F.try_to_date(text, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
+    one, two, year, sign = F.substring(value, 1, 2), F.substring(value, 4, 2), F.substring(value, 7, 4), F.substring(value, 3, 1)
+    days = lambda text: F.datediff(F.try_to_date(text, "yyyy-MM-dd"), first)
     columns = F.lit(DAY_COLUMNS)
-    moved = let(feistel(F.floor(day / columns), F.pmod(day, columns), F.lit(DAY_ROWS), columns, secret, "date", inverse),
-                lambda x: F.date_add(F.lit(FIRST_DAY).cast("date"), (x["a"] * columns + x["b"]).cast("int")))
-    sign = F.substring(value, 3, 1)
-    shown = let(moved, lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(
-        F.concat(F.date_format(d, "dd"), sign, F.date_format(d, "MM"), sign, F.date_format(d, "yyyy"))))
-    return F.when(day.between(0, DAY_ROWS * DAY_COLUMNS - 1), shown)
+
+    def moved(day: Column) -> Column:
+        return let(feistel(F.floor(day / columns), F.pmod(day, columns), F.lit(DAY_ROWS), columns, secret, "date", inverse),
+                   lambda x: F.date_add(first, (x["a"] * columns + x["b"]).cast("int")))
+
+    shown = lambda d: F.when(iso, F.date_format(d, "yyyy-MM-dd")).otherwise(
+        F.concat(F.date_format(d, "dd"), sign, F.date_format(d, "MM"), sign, F.date_format(d, "yyyy")))
+    usual = let(days(F.when(iso, value).otherwise(F.concat_ws("-", year, two, one))),
+                lambda day: F.when(day.between(0, DAY_ROWS * DAY_COLUMNS - 1), let(moved(day), shown)))
+    month = (year.cast("int") - int(FIRST_DAY[:4])) * 12 + one.cast("int") - 1
+    month_first = let(days(F.concat_ws("-", year, one, two)) - 12 * (month + 1), lambda late: F.when(
+        late.between(0, LATE_ROWS * LATE_COLUMNS - 1), let(late_date(late, secret, inverse), lambda d: F.concat(
+            F.date_format(d, "MM"), sign, F.date_format(d, "dd"), sign, F.date_format(d, "yyyy")))))
+    return F.when(iso | (two.cast("int") <= 12), usual).otherwise(month_first)
+
+
+def late_date(late: Column, secret: str, inverse: bool) -> Column:
+    """Another date from the 13th of a month on; ``late`` counts such dates from the first one."""
+    first, columns = F.lit(FIRST_DAY).cast("date"), F.lit(LATE_COLUMNS)
+    before = lambda month: F.datediff(F.add_months(first, month), first) - 12 * month
+
+    def date(n: Column) -> Column:
+        # Months have 18.437 such dates on average, so the right month is this one or a neighbour.
+        month = let(F.floor(n / 18.437).cast("int"), lambda m: F.when(before(m + 1) <= n, m + 1).when(before(m) <= n, m).otherwise(m - 1))
+        return let(month, lambda m: F.date_add(F.add_months(first, m), (n - before(m) + 12).cast("int")))
+
+    return let(feistel(F.floor(late / columns), F.pmod(late, columns), F.lit(LATE_ROWS), columns, secret, "date", inverse),
+               lambda x: let(x["a"] * columns + x["b"], date))
+
+
+def other_social_security(value: Column, secret: str, inverse: bool) -> Column:
+    """Another social security number; null if ``value`` is of a range that is never given out."""
+    area, group, serial = (F.substring(value, at, n).cast("bigint") for at, n in ((1, 3), (5, 2), (8, 4)))
+    # Areas are 1 to 899 without 666, groups 1 to 99 and serial numbers 1 to 9999.
+    moved = feistel(area - F.when(area > 666, 2).otherwise(1), (group - 1) * 9999 + serial - 1, F.lit(898), F.lit(99 * 9999),
+                    secret, "social_security", inverse)
+    digits = lambda number, n: F.lpad(number.cast("string"), n, "0")
+    shown = let(moved, lambda x: F.concat_ws("-", digits(x["a"] + F.when(x["a"] >= 665, 2).otherwise(1), 3),
+                                             digits(F.floor(x["b"] / 9999) + 1, 2), digits(x["b"] % 9999 + 1, 4)))
+    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), shown)
+
+
+def account_check(country: Column, rest: Column) -> Column:
+    """The two check digits of an account number; ``rest`` is what follows them."""
+    whole = F.concat(rest, country, F.lit("00"))
+    left = let(whole, lambda w: F.aggregate(F.sequence(F.lit(1), F.length(w)), F.lit(0), lambda acc, i: let(
+        F.conv(F.substring(w, i, F.lit(1)), 36, 10).cast("int"), lambda v: (acc * F.when(v > 9, 100).otherwise(10) + v) % 97)))
+    return F.lpad((98 - left).cast("string"), 2, "0")
+
+
+def other_account(value: Column, secret: str, inverse: bool) -> Column:
+    """Another account number of the same country and with the same letters; null if the check digits are wrong."""
+    country = F.substring(value, 1, 2)
+
+    def other(rest: Column) -> Column:
+        # Letters stay where they are; only the digits after the check digits are permuted.
+        moved = permute_digits(F.regexp_replace(rest, r"\D", ""), secret, "account", inverse)
+        digits = let(moved, lambda d: F.concat(account_check(country, in_format(rest, d)), d))
+        return F.when((F.substring(value, 3, 2) == account_check(country, rest)) & rest.rlike(r"\d.*\d"),
+                      let(digits, lambda d: in_format(value, d)))
+
+    return let(F.regexp_replace(F.substring(value, F.lit(5), F.length(value)), " ", ""), other)
 
 
 def other_address(value: Column, secret: str, inverse: bool) -> Column:
@@ -116,6 +187,7 @@ def kind_of(value: Column) -> Column:
     """Which of :data:`KINDS` the format of a found value is."""
     digits = F.length(F.regexp_replace(value, r"\D", ""))
     return (F.when(value.contains("@"), "email").when(value.rlike(r"^AKIA|^[0-9a-f]{40}$"), "access_key")
+            .when(value.rlike(r"^[A-Z]{2}\d\d"), "account").when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), "social_security")
             .when(value.rlike(r"^\d{4}-\d\d-\d\d$|^\d\d([./])\d\d\1\d{4}$"), "date").when(value.rlike(r"^\d+(\.\d+){3}$"), "address")
             .when(value.rlike(r"^[+(]") | (digits == 10), "phone").otherwise("card"))
 
@@ -140,6 +212,8 @@ def pseudonym(value: Column, secret: str, inverse: bool = False) -> Column:
     one_way = F.lit(None).cast("string")
     return (F.when(kind == "email", one_way if inverse else email).when(kind == "access_key", one_way if inverse else access)
             .when(kind == "date", other_date(value, secret, inverse))
+            .when(kind == "account", other_account(value, secret, inverse))
+            .when(kind == "social_security", other_social_security(value, secret, inverse))
             .when(kind == "address", other_address(value, secret, inverse))
             .when(kind == "phone", phone).otherwise(card))
 

@@ -187,6 +187,26 @@ def test_main_text_of_pages_with_a_shared_template(spark):
     assert sorted(got) == sorted([f"Title {i}\nFirst & {i} part\nSecond {i}" for i in range(8)] + ["", "", "only <text"])
 
 
+@pytest.mark.parametrize(("values", "wrong"), [
+    (["123-45-6789", "665-01-0001", "667-99-9999", "899-10-4321"], ["000-12-3456", "666-12-3456", "912-34-5678", "123-00-4567"]),
+    (["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "BE68 5390 0754 7034", "PL61109010140000071219812874"],
+     ["DE88 3704 0044 0532 0130 00"]),
+    (["3782 822463 10005", "3714-496353-98431"], ["3782 822463 10006"]),
+    (["555.123.4567"], ["555.123.45678"]),
+    (["12/31/1980", "02.29.2000", "01/13/1900", "12/31/2099"], ["02/30/1980", "13/13/1980"]),
+])
+def test_pseudonyms_of_personal_numbers(spark, values, wrong):
+    # Made-up numbers, and examples from the descriptions of their formats.
+    rows = [(i, f"is {v} PLEASE note") for i, v in enumerate(values + wrong)]
+    hidden = pseudonyms.pseudonymize(spark.createDataFrame(rows, "i int, text string"), "key")
+    got = [r.text for r in hidden.orderBy("i").collect()]
+    for (i, old), new in zip(rows, got, strict=True):
+        assert (new != old) == (i < len(values)) and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", old)
+    assert [(r.i, r.text) for r in pseudonyms.pseudonymize(hidden, "key", inverse=True).orderBy("i").collect()] == rows
+    again = pseudonyms.pseudonymize(hidden.select("i", "text"), "other key").where("n_replaced = 1")
+    assert again.count() == len(values)  # pseudonyms are valid themselves
+
+
 def page_texts(spark, pages):
     rows = [(i, "http://a.example/", p) for i, p in enumerate(pages)]
     table = spark.createDataFrame(rows, "i int, url string, html string")
