@@ -24,11 +24,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near-duplicate documents, keep the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay, and so do rows that repeat a kept one.
+    Exactly one row of each group stays, also where ids repeat or are null; a
+    row with an id goes before those without.
     """
     ensure_checkpoint_dir(spark)
-    copies = simhash.simhash_groups(docs, shingle_words=4, max_bits=4).where("doc_id > component_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Row numbers are only the same in both uses below if they are written.
+    path = f"{new_work_dir(spark, 'numbered')}/rows"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    ranked = rows.select(F.struct(F.isnull("doc_id").alias("without"), "doc_id", "_row").alias("_rank"), "text")
+    copies = simhash.simhash_groups(ranked, shingle_words=4, max_bits=4, key="_rank").where("_rank > component_id")
+    return rows.join(copies.select("_rank._row"), "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

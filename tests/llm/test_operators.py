@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadsentry.llm import (decontaminate, edits, language, licenses, packing, pseudonyms, quality, scoring, simhash,
                             wrappers)
 from loadsentry.llm.bpe import TextEncoder
@@ -131,6 +132,13 @@ def test_simhash_groups_of_odd_documents(documents):
     assert rows[0].fingerprint == "0" * 16 and len(rows) == documents.count()
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    story, other = (" ".join(f"{w}{i} is here" for i in range(50)) for w in ("word", "item"))
+    rows = [(2, story), (1, story), (1, story), (None, story), (None, other), (None, other), (3, "something else entirely")]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[1], rows[4], rows[6]])
+
+
 def test_languages_are_learned_and_odd_texts_are_unknown(spark):
     # Made-up sentences of each language's most common words.
     common = {"en": "the and of that with this from have which they", "de": "der und die das mit nicht auch sich eine werden",
