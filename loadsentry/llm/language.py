@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Families of languages by ISO 639-1 code. A language not listed is a family of its own.
@@ -111,21 +111,28 @@ class LanguageModel:
 
 def train_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                     sample_rows: int = 4000) -> LanguageModel | None:
-    """Fit on about ``sample_rows`` rows, the same number for each language as far as there are; None without any.
+    """Fit on at most ``sample_rows`` texts, or one for each language if these are more; None without any.
 
-    Rows are drawn by a hash of their text. Rows without text, letters or
-    language are left out.
+    Every language gets the same number as far as it has so many different
+    texts; copies count once. Texts are drawn by their hash. Rows without text,
+    letters or language are left out.
     """
+    digest = F.xxhash64(text)
     good = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     counts = {r[lang]: r["count"] for r in labelled.where(
-        F.col(lang).isNotNull() & F.col(text).isNotNull()).groupBy(lang).count().collect()}
+        F.col(lang).isNotNull() & F.col(text).isNotNull()).groupBy(lang).agg(
+            F.count_distinct(digest).alias("count")).collect()}
     if not counts:
         return None
     scale = 1_000_000
+    most = max(1, sample_rows // len(counts))
     share = F.lit(0)
     for value, count in counts.items():
-        share = F.when(F.col(lang) == value, int(scale * sample_rows / len(counts) / count) + 1).otherwise(share)
-    drawn = good.where(F.pmod(F.xxhash64(text), F.lit(scale)) < share).select(lang, text)
+        share = F.when(F.col(lang) == value, int(scale * (1.2 * most + 10) / count) + 1).otherwise(share)
+    # A few more than needed are drawn, as their number varies, and then cut to the same for all.
+    some = good.where(F.pmod(digest, F.lit(scale)) < share).select(lang, text, digest.alias("_h")).dropDuplicates([lang, "_h"])
+    place = F.row_number().over(Window.partitionBy(lang).orderBy("_h"))
+    drawn = some.withColumn("_place", place).where(F.col("_place") <= most).select(lang, text)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

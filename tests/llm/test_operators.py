@@ -153,6 +153,15 @@ def test_languages_are_learned_and_odd_texts_are_unknown(spark):
     assert all(0 <= r.score <= 1 for r in found) and [r.lang_pred for r in found[-3:]] == ["und"] * 3
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    # Made-up texts: English ones have forty copies each, and there are more German ones than are wanted.
+    rows = [("en", f"text number {'x' * i}") for i in range(30) for _ in range(40)] + [("de", f"ein Text {i}") for i in range(400)]
+    seen = []
+    monkeypatch.setattr(language.LanguageModel, "fit", lambda x, languages: seen.append((len(np.unique(x, axis=0)), Counter(languages))))
+    language.train_languages(spark.createDataFrame(rows, "lang string, text string"), sample_rows=100)
+    assert seen == [(80, {"en": 30, "de": 50})]
+
+
 @pytest.mark.parametrize(("line", "free", "names"), [
     ("MIT OR GPL-3.0-only", True, {"mit", "gpl-3.0-only"}),
     ("MIT AND GPL-3.0-only */", False, {"mit", "gpl-3.0-only"}),
