@@ -13,7 +13,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadsentry.llm import decontaminate, language, licenses, packing, pseudonyms, quality, scoring, simhash, wrappers
+from loadsentry.llm import (
+    decontaminate, impacts, language, lexical, licenses, packing, pseudonyms, quality, scoring, simhash, wrappers,
+)
 from loadsentry.session import ensure_checkpoint_dir
 
 
@@ -97,3 +99,16 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 7) == 2, F.lit(False))
     return scoring.text_scores(docs.withColumn("held_out", held_out), docs.where(~held_out), vocabulary())
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    ensure_checkpoint_dir(spark)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexical.search_documents(docs, table(spark, data_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    found = impacts.nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("key").alias("vec_id"), "score")
