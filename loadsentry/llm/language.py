@@ -7,6 +7,7 @@ of labelled rows; everything else runs inside Spark tasks.
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -151,10 +153,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None, text: str =
     Null text and text without a letter give ``und`` with score 0, as does a
     missing model. Columns of ``docs`` with these names are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # With the code of its classes, which workers may not have.
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+        known = pickle.loads(shared.value)
         for batch in batches:
             langs, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
             readable = [i for i, t in enumerate(batch) if known and LETTER.search(t)]

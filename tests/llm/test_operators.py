@@ -305,6 +305,19 @@ def test_scores_equal_plain_word_counts(documents, model, monkeypatch):
         assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
 
 
+def test_frequent_words_stay_within_their_bound(spark):
+    counts = spark.range(5000).selectExpr("concat('w', id) word", "5000 div (id + 1) n")
+    for most in (0, 1, 3, 400, 10_000):
+        found = scoring.frequent_words(counts, most)
+        assert most / 2 - 1 < len(found) <= most or most == 10_000 and len(found) == 5000
+        assert sorted(found.values(), reverse=True) == [5000 // (i + 1) for i in range(len(found))]
+
+
+def test_scores_with_splits_without_text(spark, documents, model):
+    few = documents.where("doc_id = 3").union(documents.where("doc_id < 2")).repartition(7)
+    assert len(scoring.text_scores(few, few.where("text is null"), model).collect()) == 3
+
+
 def test_attention_gradient_and_single_scoring():
     from loadsentry.llm.attention import Attention, windows_of
 
