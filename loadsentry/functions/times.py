@@ -41,6 +41,12 @@ def wire_time(c) -> Column:
     return F.try_to_timestamp(F.concat(_col(c), F.lit("Z")), F.lit(WIRE_TIME_PATTERN + "X"))
 
 
+def event_time(c) -> Column:
+    """Parse a time in wire format or as ISO text such as ``2026-03-04T10:22:01Z``; null if neither fits."""
+    iso = F.when(_col(c).rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"), _col(c))
+    return F.coalesce(wire_time(c), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ssX")))
+
+
 def utc_floor(c, seconds: int) -> Column:
     """Floor an instant to a multiple of ``seconds`` since the epoch (UTC)."""
     unit = seconds * MICROS_PER_SECOND

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadsentry.functions.times import utc_day, utc_text
@@ -167,12 +167,17 @@ def passed_reports(decided: DataFrame, after: int | None = None, waiting: int =
                          (F.coalesce(F.col("suppressed"), F.lit(0)) + earlier).alias("suppressed"))
 
 
-def severity_summary(anomalies: DataFrame, time: str = "detected_at") -> DataFrame:
-    """Anomalies per UTC day, type and severity, with first/last detection and distinct tables."""
+def severity(anomaly_type: str = "anomaly_type") -> Column:
+    """How bad an anomaly is, by the detector that found it."""
     sev = F.lit("medium")
     for kind, level in reversed(list(SEVERITY.items())):
-        sev = F.when(F.col("anomaly_type") == kind, F.lit(level)).otherwise(sev)
+        sev = F.when(F.col(anomaly_type) == kind, F.lit(level)).otherwise(sev)
+    return sev
+
+
+def severity_summary(anomalies: DataFrame, time: str = "detected_at") -> DataFrame:
+    """Anomalies per UTC day, type and severity, with first/last detection and distinct tables."""
     table = F.when(F.col("table_name") != "None", F.col("table_name"))
-    return (anomalies.groupBy(utc_day(time).alias("day"), "anomaly_type", sev.alias("severity"))
+    return (anomalies.groupBy(utc_day(time).alias("day"), "anomaly_type", severity().alias("severity"))
             .agg(F.count(F.lit(1)).alias("anomalies"), F.min(time).alias("first_seen"),
                  F.max(time).alias("last_seen"), F.count_distinct(table).alias("tables")))

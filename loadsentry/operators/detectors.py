@@ -160,6 +160,22 @@ def rolling_zscore(df: DataFrame, value: str, order: list[str], keys: list[str],
                  .drop("_mean", "_std", HALO, "_chunk"))
 
 
+def rolling_zscores(df: DataFrame, value: str, order: list[str], keys: list[str], windows: tuple,
+                    chunk_width: int = 1 << 16) -> DataFrame:
+    """Every row with its z-score in several trailing windows: ``zscore_<n>`` for each ``n`` in ``windows``.
+
+    The scores are those of :func:`rolling_zscore`. All windows share one
+    shuffle and the edge rows of the longest.
+    """
+    frame, w = trailing_frame(df, keys, order, max(windows) - 1, [value], value_chunk(order[0], chunk_width))
+    v = F.col(value).cast("double")
+    for n in windows:
+        trailing = w.rowsBetween(1 - n, 0)
+        std = F.stddev_pop(v).over(trailing)
+        frame = frame.withColumn(f"zscore_{n}", (v - F.avg(v).over(trailing)) / F.when(std == 0, F.lit(1.0)).otherwise(std))
+    return frame.where(~F.col(HALO)).drop(HALO, "_chunk")
+
+
 def moving_average_deviation(df: DataFrame, value: str, order: list[str], keys: list[str],
                              n: int = 10, tolerance: float = 2.0, chunk: Column | None = None,
                              chunk_width: int = 1 << 16) -> DataFrame:

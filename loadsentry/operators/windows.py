@@ -51,6 +51,13 @@ def time_chunk(c, seconds: int = 86_400) -> Column:
     return F.floor(F.unix_micros(col) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def chunk_seconds(df: DataFrame, time: str, rows: int = 1_000_000) -> int:
+    """How long a period holds about ``rows`` rows of ``df`` if they are spread evenly: a second at least, a day at most."""
+    micros = F.unix_micros(time)
+    found = df.agg(F.count(F.lit(1)).alias("n"), (F.max(micros) - F.min(micros)).alias("span")).first()
+    return max(1, min(86_400, int((found["span"] or 0) / 1e6 * rows / max(found["n"], 1)) or 86_400))
+
+
 def trailing_frame(df: DataFrame, keys: list[str], order: list[str], before: int,
                    carry: list[str], chunk: Column):
     """Rows of ``df`` plus halo rows, and the window to use over them.

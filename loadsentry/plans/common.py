@@ -31,6 +31,12 @@ def sql_wire_time(column: str) -> str:
             f"THEN try_strptime({column} || '+0000', '%Y-%m-%d-%H:%M:%S%z') END")
 
 
+def sql_iso_time(column: str) -> str:
+    """DuckDB: an ISO time column such as ``2026-03-04T10:22:01Z`` as a UTC instant, else null."""
+    return (f"CASE WHEN regexp_full_match({column}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}Z') "
+            f"THEN try_strptime(left({column}, 19) || '+0000', '%Y-%m-%dT%H:%M:%S%z') END")
+
+
 def sql_percentile(values: str, p: float) -> str:
     """DuckDB: linear-interpolation percentile ``p`` of the sorted list expression ``values``.
 

@@ -104,13 +104,14 @@ FROM found
 """
 
 
-def _counted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def counted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that have a record count and a place in their producer's order (``seq``)."""
     return with_seq(load_batches(spark, data_dir)).where(F.col(COUNT).isNotNull() & F.col("seq").isNotNull())
 
 
 def rolling_count_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-test every load's count against the trailing ten loads of its table, across batches."""
-    rows = _counted_loads(spark, data_dir)
+    rows = counted_loads(spark, data_dir)
     found = detectors.rolling_zscore(rows, COUNT, LOAD_ORDER, ["table_name"], n=10, threshold=2.5)
     return found.select("table_name", "batch_id", "seq", F.col(COUNT).cast("bigint").alias(COUNT), "zscore")
 
@@ -181,7 +182,7 @@ def count_iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_average_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads whose count deviates from the mean of the table's previous ten loads by over 200%."""
-    rows = _counted_loads(spark, data_dir)
+    rows = counted_loads(spark, data_dir)
     found = detectors.moving_average_deviation(rows, COUNT, LOAD_ORDER, ["table_name"], n=10, tolerance=2.0)
     return found.select("table_name", "batch_id", "seq", F.col(COUNT).cast("bigint").alias(COUNT),
                         "moving_avg", "deviation")

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadsentry.operators import repair
-from loadsentry.plans.common import SQL_SEQ, load_batches, sql_wire_time
+from loadsentry.plans.common import SQL_SEQ, load_batches, sql_iso_time, sql_wire_time
 from loadsentry.session import new_work_dir
 from loadsentry.sources.sinks import merge_by_key
 from loadsentry.sources.tables import read_table
@@ -27,6 +28,44 @@ ORDER BY batch_id, ingested_at, run_id NULLS FIRST, table_id NULLS FIRST, table_
 """
 
 
+def curate_load_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """A history table with one cleaned, typed row per load, and a quarantine table with the reasons for all other rows.
+
+    Rows are checked once and written by whether they are usable: the unusable
+    part is the quarantine table, the usable part feeds the history.
+    """
+    work = work or new_work_dir(spark, "history")
+    batches = load_batches(spark, data_dir)
+    repair.checked_loads(batches).withColumn("usable", F.size("reasons") == 0).write.mode("overwrite").partitionBy(
+        "usable").parquet(f"{work}/checked")
+    repair.load_history(checked_part(spark, work, usable=True), batches.columns).write.mode("overwrite").parquet(f"{work}/history")
+    return spark.read.parquet(f"{work}/history")
+
+
+def checked_part(spark: SparkSession, work: str, usable: bool) -> DataFrame:
+    """The usable or the quarantined rows of :func:`curate_load_history`."""
+    return spark.read.parquet(f"{work}/checked").where(F.col("usable") == usable).drop("usable")
+
+
+CURATE_LOAD_HISTORY_SQL = f"""
+WITH c AS (
+  SELECT *, lower(trim(table_name, ' ')) AS tn, lower(trim(process_status, ' ')) AS ps,
+         coalesce({sql_wire_time('table_timestamp')}, {sql_iso_time('table_timestamp')}) AS st,
+         coalesce({sql_wire_time('batch_end_timestamp')}, {sql_iso_time('batch_end_timestamp')}) AS et
+  FROM load_batches),
+u AS (SELECT *, count(*) OVER (PARTITION BY batch_id) AS copies FROM c
+      WHERE batch_id IS NOT NULL AND tn <> '' AND ps IN ('success', 'failed') AND st IS NOT NULL)
+SELECT DISTINCT ON (batch_id) batch_id, run_id, table_id, tn AS table_name, process_stage, ps AS process_status, error_message,
+       CASE WHEN source_record_count >= 0 THEN source_record_count END AS record_count, st AS start_time, et AS end_time,
+       ingested_at, copies
+FROM u
+ORDER BY batch_id, ingested_at, run_id NULLS FIRST, table_id NULLS FIRST, table_name NULLS FIRST,
+         table_timestamp NULLS FIRST, load_timestamp NULLS FIRST, process_stage NULLS FIRST,
+         process_status NULLS FIRST, error_message NULLS FIRST, source_record_count NULLS FIRST,
+         batch_start_timestamp NULLS FIRST, batch_end_timestamp NULLS FIRST
+"""
+
+
 def typed_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches table with the producer counter and typed start, end and load times."""
     return repair.typed_loads(load_batches(spark, data_dir))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsentry.functions.times import epoch_micros
-from loadsentry.schemas import ANOMALY_LOG_SCHEMA
+from loadsentry.operators.alerts import severity
+from loadsentry.schemas import ANOMALY_LOG_SCHEMA, RATED_ANOMALY_SCHEMA
 from loadsentry.session import new_work_dir
 from loadsentry.sources.sinks import export_csv, read_csv_text, read_written, write_partitions
 from loadsentry.sources.tables import read_table
@@ -79,3 +80,24 @@ def idempotent_anomaly_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IDEMPOTENT_ANOMALY_APPEND_SQL = "SELECT * FROM anomaly_log"
+
+
+def widen_anomaly_table(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Append anomalies with a new column, severity, to a table that was written without it.
+
+    No stored file is touched: readers declare the wider schema, and rows from
+    before have a null severity.
+    """
+    path = f"{work or new_work_dir(spark, 'widened')}/anomalies"
+    log = read_table(spark, data_dir, "anomaly_log")
+    earlier = F.coalesce(F.unix_micros("detected_at") < F.lit(epoch_micros(AUDIT_CUTOFF)), F.lit(False))
+    log.where(earlier).write.mode("append").parquet(path)
+    log.where(~earlier).withColumn("severity", severity()).write.mode("append").parquet(path)
+    return spark.read.schema(RATED_ANOMALY_SCHEMA).parquet(path)
+
+
+WIDEN_ANOMALY_TABLE_SQL = """
+SELECT *, CASE WHEN detected_at < TIMESTAMPTZ '2026-03-16 00:00:00+00' THEN NULL WHEN anomaly_type = 'failed' THEN 'critical'
+               WHEN anomaly_type = 'zscore' THEN 'high' ELSE 'medium' END AS severity
+FROM anomaly_log
+"""

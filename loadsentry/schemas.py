@@ -46,6 +46,9 @@ ANOMALY_SCHEMA = T.StructType([
 ANOMALY_LOG_SCHEMA = T.StructType(
     ANOMALY_SCHEMA.fields + [T.StructField("detected_at", T.TimestampType())])
 
+# The anomaly table since monitors also write how bad an anomaly is.
+RATED_ANOMALY_SCHEMA = T.StructType(ANOMALY_LOG_SCHEMA.fields + [T.StructField("severity", T.StringType())])
+
 METRIC_SCHEMA = T.StructType([
     T.StructField("metric_name", T.StringType()),
     T.StructField("metric_value", T.DoubleType()),
