@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsentry.operators import alerts
+from loadsentry.schemas import REPORT_SCHEMA
 from loadsentry.session import new_work_dir
-from loadsentry.sources.sinks import export_csv
+from loadsentry.sources.sinks import export_csv, read_if_written, read_written
 from loadsentry.sources.tables import read_table
+from loadsentry.streaming.stateful import throttle_batch
 
 
 def _anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,16 +77,27 @@ FROM anomaly_log GROUP BY ALL
 """
 
 
-def hourly_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerting job: throttled hourly digests, written to an alerts table with one CSV per alert."""
-    anomalies = _anomalies(spark, data_dir)
-    reports = alerts.hourly_reports(alerts.batch_candidates(anomalies))
-    work = new_work_dir(spark, "hourly-report")
-    reports.write.mode("append").parquet(f"{work}/alerts")
-    passed = spark.read.parquet(f"{work}/alerts")
-    rows = anomalies.dropDuplicates().join(passed.select("micro_batch"), "micro_batch", "left_semi")
-    export_csv(rows, f"{work}/attachments", partition_by="micro_batch")
-    return passed
+def hourly_anomaly_report(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """The alerting job: throttled hourly digests, written to an alerts table with one CSV per alert.
+
+    Called again with the same ``work``, it takes up monitor batches that it has not decided on yet and
+    remembers when the last alert passed. The alerts table of all runs is returned.
+    """
+    work = work or new_work_dir(spark, "hourly-report")
+    anomalies, run = _anomalies(spark, data_dir), 0
+    decided = read_if_written(spark, f"{work}/decisions")
+    if decided is not None:
+        run = decided.agg(F.max("epoch")).first()[0] + 1
+        anomalies = anomalies.join(decided.select("micro_batch"), "micro_batch", "left_anti").select(anomalies.columns)
+
+    def attach(passed: DataFrame) -> None:
+        rows = anomalies.dropDuplicates().join(passed, "micro_batch", "left_semi").select(anomalies.columns)
+        # All rows of an alert in one task, hence in one file.
+        export_csv(rows.withColumn("alert", F.col("micro_batch")).repartition("alert"), f"{work}/attachments/{run}", "alert")
+
+    if not anomalies.isEmpty():
+        throttle_batch(anomalies, run, work, deliver=attach)
+    return read_written(spark, f"{work}/alerts", REPORT_SCHEMA).select(*REPORT_SCHEMA.names)
 
 
 HOURLY_ANOMALY_REPORT_SQL = f"""

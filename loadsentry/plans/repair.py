@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from loadsentry.operators import repair
 from loadsentry.plans.common import SQL_SEQ, load_batches, sql_iso_time, sql_wire_time
+from loadsentry.plans.streams import merge_new_rows, stream_table_last_status
 from loadsentry.session import new_work_dir
-from loadsentry.sources.sinks import merge_by_key
 from loadsentry.sources.tables import read_table
 from loadsentry.sources.topic import parse_events
 
@@ -78,11 +78,13 @@ FROM load_batches
 """
 
 
-def latest_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert reviewers' labels into the current verdict per load (newest review wins)."""
-    reviews = read_table(spark, data_dir, "load_verdicts")
-    updates = repair.current_verdicts(reviews)
-    return merge_by_key(spark, updates, new_work_dir(spark, "verdicts"), repair.current_verdicts, version=1)
+def latest_verdicts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Upsert reviewers' labels into the current verdict per load (newest review wins).
+
+    Called again with the same ``work``, only reviews added since then are read and merged.
+    """
+    return merge_new_rows(spark, data_dir, "load_verdicts", work or new_work_dir(spark, "verdicts"),
+                          repair.current_verdicts, repair.current_verdicts)
 
 
 LATEST_VERDICTS_SQL = """
@@ -95,11 +97,12 @@ SELECT batch_id, is_incident, reviewed_at, reviewer, comment, reviews FROM k WHE
 """
 
 
-def table_last_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the status board: per table, its latest load and its last successful commit."""
-    board = repair.status_board(load_batches(spark, data_dir))
-    merged = merge_by_key(spark, board, new_work_dir(spark, "status"), repair.merge_status, version=1)
-    return merged.select(*repair.STATUS_COLUMNS)
+def table_last_status(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Upsert the status board: per table, its latest load and its last successful commit.
+
+    Called again with the same ``work``, only loads added since then are read and merged.
+    """
+    return stream_table_last_status(spark, data_dir, work or new_work_dir(spark, "status"))
 
 
 TABLE_LAST_STATUS_SQL = f"""

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from loadsentry.operators import detectors, repair
+from loadsentry.operators import detectors, metrics, repair
 from loadsentry.plans.common import MONITOR_BATCH_SECONDS, MONITOR_ORIGIN, load_batches
-from loadsentry.schemas import ALERT_SCHEMA, ANOMALY_LOG_SCHEMA, ZSCORE_SCHEMA
+from loadsentry.schemas import ALERT_SCHEMA, ANOMALY_LOG_SCHEMA, METRIC_SCHEMA, ZSCORE_SCHEMA
 from loadsentry.session import new_work_dir
-from loadsentry.sources.sinks import merge_by_key, read_written, write_partitions, write_table_stream
-from loadsentry.sources.tables import read_table_stream, stream_path
+from loadsentry.sources.sinks import merge_by_key, read_if_written, read_written, write_partitions, write_table_stream
+from loadsentry.sources.tables import read_table, read_table_stream, stream_path
 from loadsentry.streaming import stateful
 from loadsentry.streaming.monitor import Slots, read_monitored, stream_monitor
 
@@ -92,29 +93,22 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str, work: str | None
 
 
 def stream_load_metrics(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Per-minute load latency and throughput, updated as commits arrive (late rows included)."""
-    from loadsentry.functions.times import seconds_between, utc_floor, wire_time
+    """Per-minute load latency and throughput, updated as commits arrive (late rows included).
 
+    Each trigger writes the minutes that changed, and nothing else; the last
+    figures of a minute are the ones that count.
+    """
     work = work or new_work_dir(spark, "load-metrics")
-    v = F.col("source_record_count")
-    per_minute = (_stream(spark, data_dir, "load_batches")
-                  .groupBy(utc_floor("ingested_at", 60).alias("timestamp"))
-                  .agg(F.sum(seconds_between(wire_time("batch_end_timestamp"), "ingested_at")).alias("_lat_sum"),
-                       F.count(wire_time("batch_end_timestamp")).alias("_lat_n"),
-                       F.sum(F.when(v >= 0, v.cast("bigint"))).alias("_rows")))
-
-    def shape(batch: DataFrame) -> DataFrame:
-        long = batch.select("timestamp", F.explode(F.array(
-            F.struct(F.lit("batch_latency_s").alias("metric_name"),
-                     F.try_divide(F.col("_lat_sum"), F.col("_lat_n").cast("double")).alias("metric_value")),
-            F.struct(F.lit("throughput_rps").alias("metric_name"),
-                     (F.coalesce(F.col("_rows"), F.lit(0)) / F.lit(60.0)).alias("metric_value")))).alias("_m"))
-        return long.select("_m.metric_name", "_m.metric_value", "timestamp").where(F.col("metric_value").isNotNull())
-
-    query = (per_minute.writeStream.outputMode("complete").foreachBatch(_versioned_writer(f"{work}/metrics", shape))
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    _run(query)
-    return _latest_version(spark, f"{work}/metrics").select("metric_name", "metric_value", "timestamp")
+    changed = metrics.load_metrics(_stream(spark, data_dir, "load_batches"), 60).writeStream.outputMode("update")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        epoch = F.lit(epoch_id).cast("bigint")
+        write_partitions(batch.withColumn("epoch", epoch), f"{work}/metrics", "epoch")
+
+    _run(changed.foreachBatch(write).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    stored = read_written(spark, f"{work}/metrics", T.StructType([*METRIC_SCHEMA, T.StructField("epoch", T.LongType())]))
+    return stored.groupBy("metric_name", "timestamp").agg(F.max_by("metric_value", "epoch").alias("metric_value")).select(
+        "metric_name", "metric_value", "timestamp")
 
 
 def stream_rolling_zscore(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -124,18 +118,26 @@ def stream_rolling_zscore(spark: SparkSession, data_dir: str, work: str | None =
     return read_written(spark, f"{work}/zscores", ZSCORE_SCHEMA).select(*ZSCORE_SCHEMA.names)
 
 
-def stream_table_last_status(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Merge each micro-batch's per-table status into the status board."""
-    work = work or new_work_dir(spark, "status-stream")
-    board_path = f"{work}/board"
+def merge_new_rows(spark: SparkSession, data_dir: str, name: str, work: str, summarize, combine) -> DataFrame:
+    """Merge the rows that table ``name`` gained since the last call into the keyed table below ``work``; return that.
 
+    ``summarize`` turns rows into one per key, ``combine`` several of those into one.
+    """
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        merge_by_key(spark, repair.status_board(batch), board_path, repair.merge_status, version=epoch_id)
+        merge_by_key(spark, summarize(batch), f"{work}/merged", combine, version=epoch_id)
 
-    query = (_stream(spark, data_dir, "load_batches").writeStream.foreachBatch(merge)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    _run(query)
-    return _latest_version(spark, board_path).select(*repair.STATUS_COLUMNS)
+    _run(_stream(spark, data_dir, name, FILES_PER_TRIGGER).writeStream.foreachBatch(merge)
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    if read_if_written(spark, f"{work}/merged") is None:
+        return summarize(read_table(spark, data_dir, name).limit(0))
+    return _latest_version(spark, f"{work}/merged")
+
+
+def stream_table_last_status(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Merge each micro-batch's per-table status into the status board."""
+    work = work or new_work_dir(spark, "status-stream")
+    return merge_new_rows(spark, data_dir, "load_batches", work, repair.status_board, repair.merge_status).select(
+        *repair.STATUS_COLUMNS)
 
 
 def stream_throttle_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -71,6 +71,9 @@ ALERT_SCHEMA = T.StructType([
     T.StructField("total_anomalies", T.LongType()),
 ])
 
+# Alerts of the hourly report also say how many were suppressed before them.
+REPORT_SCHEMA = T.StructType(ALERT_SCHEMA.fields + [T.StructField("suppressed", T.LongType())])
+
 # Rows beyond the threshold of the rolling z-score.
 ZSCORE_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),

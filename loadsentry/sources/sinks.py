@@ -168,6 +168,6 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, base: str, combine, ve
         previous = stored.where(F.col("version") < version).agg(F.max("version")).first()[0]
         if previous is not None:
             combined = stored.where(F.col("version") == previous).drop("version").unionByName(updates)
-    merged = combine(combined).select(*updates.columns)
-    write_partitions(merged.withColumn("version", F.lit(version)), base, "version", fmt)
-    return spark.read.format(fmt).load(base).where(F.col("version") == version).drop("version")
+    merged = combine(combined).select(*updates.columns).withColumn("version", F.lit(version))
+    write_partitions(merged, base, "version", fmt)
+    return read_written(spark, base, merged.schema, fmt).where(F.col("version") == version).drop("version")

@@ -8,6 +8,8 @@ from what earlier ones left and replaces its own rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,13 @@ from loadsentry.operators.windows import time_chunk
 from loadsentry.sources.sinks import read_if_written, write_partitions
 
 
-def throttle_batch(anomalies: DataFrame, epoch_id: int, folder: str, gap_seconds: int = 3600) -> None:
+def throttle_batch(anomalies: DataFrame, epoch_id: int, folder: str, gap_seconds: int = 3600,
+                   deliver: Callable[[DataFrame], None] | None = None) -> None:
     """Decide which alerts of ``anomalies`` pass, going on from the last one that passed before.
 
     Monitor batches must arrive whole. ``alerts`` below ``folder`` gets the
-    passed alerts and ``decisions`` every candidate. Decisions are written
-    last: what fails before that is decided again.
+    passed alerts and ``decisions`` every candidate. ``deliver`` is called with the
+    passed alerts. Decisions are written last: what fails before that is decided again.
     """
     stored = read_if_written(anomalies.sparkSession, f"{folder}/decisions")
     last, waiting = None, 0
@@ -36,6 +39,8 @@ def throttle_batch(anomalies: DataFrame, epoch_id: int, folder: str, gap_seconds
         epoch = F.lit(epoch_id).cast("bigint")
         write_partitions(alerts.passed_reports(decided, last, waiting).withColumn("epoch", epoch),
                          f"{folder}/alerts", "epoch")
+        if deliver:
+            deliver(decided.where("passed"))
         write_partitions(decided.select("micro_batch", "alert_time", "total_anomalies", "passed", "last_passed_time",
                                         epoch.alias("epoch")), f"{folder}/decisions", "epoch")
     finally:

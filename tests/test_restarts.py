@@ -1,12 +1,17 @@
 """Stop, add input, resume: nothing is lost or written twice, and the throttle remembers."""
 
+import glob
+import re
 import tempfile
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadsentry.operators import alerts
-from loadsentry.plans import streams
+from loadsentry.plans import alerting, ingest, repair, streams
 from loadsentry.schemas import ALERT_SCHEMA, TOPIC_SCHEMA
+from loadsentry.sources.sinks import CSV_OPTIONS
 from loadsentry.sources.tables import read_table_stream
 from loadsentry.sources.topic import parse_events
 from loadsentry.streaming.ingest import stream_ingest
@@ -69,6 +74,49 @@ def test_throttle_goes_on_after_a_stop(spark, odd_dir):
     assert_same_rows(spark_rows(spark.read.parquet(f"{work}/alerts").select(*want.columns)), spark_rows(want), "reports")
 
 
+def test_report_goes_on_after_a_stop_with_one_whole_file_per_alert(spark, odd_dir):
+    log = spark.read.parquet(f"{odd_dir}/anomaly_log.parquet")
+    got, whole, work = _in_steps(spark, log, "anomaly_log", F.col("micro_batch"), alerting.hourly_anomaly_report)
+    assert_same_rows(spark_rows(got), spark_rows(whole), "reports across restarts")
+    files = {}
+    for path in glob.glob(f"{work}/attachments/*/alert=*/*.csv"):
+        files.setdefault(int(re.search("alert=([0-9]+)", path)[1]), []).append(path)
+    assert {a: len(f) for a, f in files.items()} == {r.micro_batch: 1 for r in got.collect()}
+    alert = max(got.collect(), key=lambda r: r.total_anomalies)
+    attached = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(files[alert.micro_batch][0])
+    assert attached.columns == log.columns and attached.count() == alert.total_anomalies
+    assert {r.micro_batch for r in attached.select("micro_batch").distinct().collect()} == {str(alert.micro_batch)}
+
+
+def test_keyed_tables_merge_only_what_is_new(spark, odd_dir):
+    for job, name, time in ((repair.latest_verdicts, "load_verdicts", "reviewed_at"), (repair.table_last_status, "load_batches", "ingested_at")):
+        table = spark.read.parquet(f"{odd_dir}/{name}.parquet")
+        got, whole, _ = _in_steps(spark, table, name, F.unix_micros(time), job)
+        assert_same_rows(spark_rows(got), spark_rows(whole), name)
+        empty = tempfile.mkdtemp(prefix="empty-")
+        table.limit(0).write.parquet(f"{empty}/{name}.parquet")
+        assert job(spark, empty).collect() == []
+
+
+def test_load_metrics_write_only_changed_minutes(spark, odd_dir):
+    loads = spark.read.parquet(f"{odd_dir}/load_batches.parquet")
+    got, whole, work = _in_steps(spark, loads, "load_batches", F.unix_micros("ingested_at"), streams.stream_load_metrics)
+    assert_same_rows(spark_rows(got), spark_rows(whole), "load metrics across restarts")
+    written = spark.read.parquet(f"{work}/metrics")
+    assert written.select("epoch").distinct().count() == 3 and written.count() <= got.count() + 4  # two minutes lie on an edge
+
+
+def test_ingest_passes_the_options_of_its_topic_on(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="topic-")
+    topic = spark.read.parquet(f"{odd_dir}/load_messages.parquet")
+    topic.repartition(3).write.parquet(f"{root}/dump")
+    got = ingest.ingest_load_stream(spark, odd_dir, f"{root}/work", {"path": f"{root}/dump", "maxFilesPerTrigger": 1})
+    assert_same_rows(spark_rows(got), spark_rows(parse_events(topic)), "ingest from a given topic")
+    assert len(glob.glob(f"{root}/work/checkpoint/commits/[0-9]*")) == 3
+    with pytest.raises(AnalysisException, match="(?i)kafka"):  # its connector is not part of the tests
+        ingest.ingest_load_stream(spark, odd_dir, f"{root}/other", {"format": "kafka", "subscribe": "table-batches"})
+
+
 def test_monitor_judges_slots_whole_however_they_arrive(spark, odd_dir):
     loads = spark.read.parquet(f"{odd_dir}/load_batches.parquet")
     # Rows of the same slot land in different steps.
