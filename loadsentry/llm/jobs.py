@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from loadsentry.llm import (
 from loadsentry.session import ensure_checkpoint_dir
 
 
-# Key of the pseudonyms where the session names none. Real corpora need a secret one.
-SECRET_SETTING, OPEN_SECRET = "spark.loadsentry.pseudonym.key", "not secret"
+# The session's key for pseudonyms; plans and event logs hide what follows the mark.
+SECRET_SETTING, SECRET_MARK = "spark.loadsentry.pseudonym.key", "pseudonym-key:"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,7 +80,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    return spark.conf.get(SECRET_SETTING, OPEN_SECRET)
+    """The configured key, or a new one that nobody knows: then equal values are linked within this run alone."""
+    return SECRET_MARK + (spark.conf.get(SECRET_SETTING, None) or token_hex(32))
 
 
 def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Linear grouping on the histogram of lengths: the large pieces are put in groups
 of equal cardinality and rounded up to the longest of their group; that leaves
 few sizes, for which good configurations (sets of sizes that fill a sequence)
-are found and repeated. Actual pieces then take the places of their group, and
+are found and repeated. Actual pieces then take the places of their group. The
+sequences that this leaves with most room are emptied again, and their pieces and
 the small ones go where they fit best.
 
 The plan depends only on how many pieces have each length, at most ``capacity``
@@ -91,6 +92,43 @@ def configurations(groups: list[tuple[int, int]], capacity: int) -> list[tuple[i
     return plan
 
 
+def best_fit(lengths: dict[int, int], open_runs: dict[int, list], capacity: int) -> None:
+    """Put pieces, the longest first, where they leave the least room; ``open_runs`` lists runs of equal sequences by free room."""
+    for n in sorted(lengths, reverse=True):
+        count = lengths[n]
+        while count:
+            free = min((f for f, runs in open_runs.items() if runs and f >= n), default=None)
+            times, held = open_runs[free].pop() if free is not None else (-(-count // (capacity // n)), ())
+            free = capacity if free is None else free
+            take = min(times, count)
+            if times > take and held:
+                open_runs[free].append((times - take, held))
+            open_runs[free - n].append((take, (*held, n)))
+            count -= take
+
+
+def completed(open_runs: dict[int, list], small: dict[int, int], capacity: int) -> dict[int, list]:
+    """Place the ``small`` pieces, and once more those of the least filled sequences, by best fit.
+
+    Rounding lengths up leaves some room in many sequences. How many of them are
+    best emptied is tried out: all with at least so much room, or none.
+    """
+    best, fewest, free = open_runs, None, 1
+    while free <= 2 * capacity:
+        kept = defaultdict(list, {f: list(runs) for f, runs in open_runs.items() if f < free})
+        waiting = defaultdict(int, small)
+        for f, runs in open_runs.items():
+            for times, held in runs if f >= free else ():
+                for n in held:
+                    waiting[n] += times
+        best_fit(waiting, kept, capacity)
+        sequences = sum(times for runs in kept.values() for times, _ in runs)
+        if fewest is None or sequences <= fewest:
+            best, fewest = kept, sequences
+        free *= 2
+    return best
+
+
 def plan_places(lengths: dict[int, int], capacity: int = 1024, n_groups: int = 200) -> list[tuple[int, ...]]:
     """Where pieces go, given how many have each length.
 
@@ -129,17 +167,7 @@ def plan_places(lengths: dict[int, int], capacity: int = 1024, n_groups: int = 2
                 actual.append(n)
             open_runs[capacity - sum(actual)].append((run, tuple(actual)))
             times -= run
-    for n in sorted((n for n in lengths if n <= small), reverse=True):
-        count = lengths[n]
-        while count:
-            free = min((f for f, runs in open_runs.items() if runs and f >= n), default=None)
-            times, held = open_runs[free].pop() if free is not None else (-(-count // (capacity // n)), ())
-            free = capacity if free is None else free
-            take = min(times, count)
-            if times > take:
-                open_runs[free].append((times - take, held))
-            open_runs[free - n].append((take, (*held, n)))
-            count -= take
+    open_runs = completed(open_runs, {n: c for n, c in lengths.items() if n <= small}, capacity)
     places, ranks, sequence = [], defaultdict(int), 0
     for runs in open_runs.values():
         for times, held in runs:

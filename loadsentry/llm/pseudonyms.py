@@ -21,7 +21,7 @@ ROUNDS = 10
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
          r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<![\w.-])\d{3}(?<dash>[.-])\d{3}\k<dash>\d{4}(?![\w-]|\.\d)")
-CARD = r"(?<![\w.-])(?:\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}(?<bar>[ -])\d{6}\k<bar>\d{4,5}|\d{13,18})(?![\w-])"
+CARD = r"(?<![\w.-])(?:\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{4}|\d{4}(?<bar>[ -])\d{6}\k<bar>\d{4,5}|\d{13,19})(?![\w-])"
 SOCIAL_SECURITY = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 # Countries by the length of their account numbers (IBAN).
 ACCOUNT_LENGTHS = {

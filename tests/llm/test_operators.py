@@ -1,5 +1,6 @@
 """Corpus operators against plain Python, round trips and held-out rows."""
 
+import bisect
 import hashlib
 import math
 import random
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadsentry.llm import (decontaminate, edits, language, licenses, packing, pseudonyms, quality, scoring, simhash,
+from loadsentry.llm import (decontaminate, edits, jobs, language, licenses, packing, pseudonyms, quality, scoring, simhash,
                             wrappers)
 from loadsentry.llm.bpe import TextEncoder
 from loadsentry.llm.components import connected_components
@@ -54,6 +55,50 @@ def test_packing_leaves_no_gap_and_little_room(spark, documents, model):
     assert packing.pack(pieces.limit(0), 64).count() == 0
 
 
+def test_packing_needs_no_more_sequences_than_best_fit():
+    draw = random.Random(8)
+    for spread in (60, 300, 900):
+        lengths = Counter(min(1024, 1 + int(draw.expovariate(1 / spread))) for _ in range(5000))
+        free = []  # best-fit decreasing, one piece at a time
+        for n in sorted(lengths.elements(), reverse=True):
+            at = bisect.bisect_left(free, n)
+            bisect.insort(free, (free.pop(at) if at < len(free) else 1024) - n)
+        places = packing.plan_places(lengths)
+        held = Counter()
+        for n, _, count, first, _ in places:
+            held.update({first + i: n for i in range(count)})
+        assert max(held.values()) <= 1024 and len(held) <= len(free)
+        assert sum(held.values()) == sum(n * c for n, c in lengths.items())
+
+
+def test_keys_of_pseudonyms_stay_secret(spark):
+    # A made-up card number of 19 digits.
+    docs = spark.createDataFrame([("Card 6304000000000000000 is mine.",)], "text string")
+    keys = {jobs.pseudonym_key(spark) for _ in range(2)}
+    assert len(keys) == 2
+    for key in keys:
+        changed = pseudonyms.pseudonymize(docs, key)
+        assert key not in changed._jdf.queryExecution().toString()
+        text = changed.first().text
+        assert text != docs.first().text and pseudonyms.pseudonymize(changed.select("text"), key, inverse=True).first().text == docs.first().text
+
+
+def test_pipeline_keeps_clean_documents_with_all_their_columns(spark, tiny_dir, tmp_path):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").selectExpr(
+        "*", "-doc_id n_words", "'mine' kept", "1 contaminated", "'x' n_replaced")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{tiny_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        rows = kept.collect()
+        assert rows and all((r.n_words, r.kept, r.contaminated, r.n_replaced) == (-r.doc_id, "mine", 1, "x") for r in rows)
+        docs = spark.createDataFrame(rows, docs.schema)
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {r.doc_id for r in rows}
+    assert len({(r.sequence_id, r.offset) for r in packed}) == len(packed)
+
+
 def test_quality_measures_equal_plain_counts(documents):
     for r in quality.quality_rules(documents).collect():
         w = words(r.text)
