@@ -9,16 +9,25 @@ lost executor never costs more than one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadsentry.llm import decontaminate, jobs, packing, pseudonyms, quality, simhash
 from loadsentry.session import ensure_checkpoint_dir, new_work_dir
 
 
+def apply_apart(operator: Callable[[DataFrame], DataFrame], docs: DataFrame, results: Collection[str]) -> tuple[DataFrame, list[Column]]:
+    """``operator(docs)``, and the columns of ``docs`` in it, also those that are named like one of its ``results``."""
+    own = {c: f"_own_{c}" for c in docs.columns if c in results}
+    return operator(docs.withColumnsRenamed(own)), [F.col(own.get(c, c)).alias(c) for c in docs.columns]
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that break a quality rule."""
-    return quality.quality_rules(docs).where("kept").select(docs.columns)
+    judged, columns = apply_apart(quality.quality_rules, docs, [*quality.MEASURES, "base_failed", "kept"])
+    return judged.where("kept").select(columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,16 +49,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     ensure_checkpoint_dir(spark)
-    found = decontaminate.benchmark_overlap(docs, jobs.table(spark, data_dir, "benchmark"))
-    return found.where(~F.col("contaminated")).select(docs.columns)
+    benchmark = jobs.table(spark, data_dir, "benchmark")
+    found, columns = apply_apart(lambda d: decontaminate.benchmark_overlap(d, benchmark), docs,
+                                 ["n_words", "n_hit", "n_items", "items_sha256", "contaminated"])
+    return found.where(~F.col("contaminated")).select(columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data; ``n_chars`` follows the text."""
-    changed = pseudonyms.pseudonymize(docs, jobs.pseudonym_key(spark))
+    key = jobs.pseudonym_key(spark)
+    changed, columns = apply_apart(lambda d: pseudonyms.pseudonymize(d, key), docs, ["n_replaced"])
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+    return changed.select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
