@@ -23,6 +23,8 @@ def build_session(master: str | None = None, app_name: str = "loadsentry",
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Plans and event logs must not show keys.
+               .config("spark.sql.redaction.string.regex", r"pseudonym-key:[^,)\s]+")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
