@@ -28,15 +28,14 @@ STOPS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td":
 class Node:
     """An element: its label (tag and roles), children, and the numbers of its text blocks.
 
-    ``kind`` is the label without numbers and without the names in ``own``,
-    which may be those of a single page.
+    ``kind`` is the label without numbers and without names that may be those
+    of a single page.
     """
 
     tag: str
     label: str
     parent: Node | None = None
     kind: str = ""
-    own: str = ""
     children: list[Node] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
 
@@ -93,7 +92,6 @@ def parse(html: str) -> tuple[Node, list[str]]:
         node = Node(tag, " ".join([tag, *(v for _, v in roles)]).strip(), here, tag)
         if roles:
             node.kind = NUMBER.sub("", " ".join([tag, *(v for k, v in roles if k not in OWN_NAMES)]))
-            node.own = NUMBER.sub("", " ".join(v for k, v in roles if k in OWN_NAMES))
         here.children.append(node)
         if tag not in VOID:
             here = node

@@ -2,6 +2,7 @@
 
 import bisect
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -12,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from loadsentry.llm import (decontaminate, edits, jobs, language, licenses, packing, pseudonyms, quality, scoring, simhash,
-                            wrappers)
+from loadsentry.llm import (alignment, decontaminate, edits, jobs, language, licenses, packing, pseudonyms, quality, scoring,
+                            simhash, wrappers)
 from loadsentry.llm.bpe import TextEncoder
 from loadsentry.llm.components import connected_components
 
@@ -305,6 +306,47 @@ def test_templates_are_learned_from_long_outlines_and_many_layouts(spark):
     assert page_texts(spark, pages) == [f"Text {i}\nMore {i}" for i in range(12)]
 
 
+def test_templates_are_learned_from_pages_whose_names_say_nothing(spark, monkeypatch):
+    # Made-up pages without a single class or id: the second div stands on every other page only, the last one varies in place.
+    pages = [f"<div>Home Contact</div>{'<div><div>Sale today</div></div>' * (i % 2)}<div><h1>Title {i}</h1>{f'<p>Text {i}</p>' * (i % 5 + 1)}"
+             "<p>Read on</p></div><div>All rights reserved</div>" for i in range(20)]
+    want = ["\n".join([f"Title {i}"] + [f"Text {i}"] * (i % 5 + 1)) for i in range(20)]
+    assert page_texts(spark, pages) == want
+    monkeypatch.setattr(wrappers, "MERGED_AT_ONCE", 2)  # the same in several rounds
+    assert page_texts(spark, pages) == want
+    monkeypatch.setattr(wrappers, "MIN_PAGES", 100)  # without templates everything stays
+    assert page_texts(spark, pages)[0] == "Home Contact\nTitle 0\nText 0\nRead on\nAll rights reserved"
+
+
+def test_pages_of_any_depth_are_read(spark):
+    # Made-up page: 3,000 open elements inside each other.
+    assert page_texts(spark, ["<div>" * 3000 + "deep"] * 2 + [""]) == ["deep", "deep", ""]
+
+
+def test_tree_matching_equals_brute_force():
+    rng = random.Random(5)
+
+    def tree(depth):
+        return [rng.choice("ab"), rng.randrange(2), [tree(depth - 1) for _ in range(rng.randrange(4))] if depth else []]
+
+    def best(a, b):
+        """Try every choice of children that keeps their order."""
+        if a[0] != b[0]:
+            return 0
+        return 1 + (a[1] == b[1]) + max(
+            sum(map(best, xs, ys)) for n in range(min(len(a[2]), len(b[2])) + 1)
+            for xs in itertools.combinations(a[2], n) for ys in itertools.combinations(b[2], n))
+
+    for _ in range(300):
+        a, b = ["a", 0, tree(2)[2]], ["a", 0, tree(2)[2]]
+        score, _pairs = alignment.match(a, b)
+        assert score == best(a, b)
+        both = alignment.merge(a, b)
+        nodes = list(alignment.preorder(both))
+        matched = sum(p is not None for p in alignment.places(a, b))
+        assert len(nodes) == len(list(alignment.preorder(a))) + len(list(alignment.preorder(b))) - matched
+
+
 def test_all_parts_of_an_article_are_kept(spark):
     # Made-up page.
     page = ('<body class="has-sidebar"><div class="main-menu">Home</div><div class="post-title">Title</div><div class="content">Short</div>'
