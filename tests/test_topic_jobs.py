@@ -4,6 +4,8 @@ plus rank-error checks of the approximate reports."""
 import datetime as dt
 import json
 import re
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 
@@ -97,9 +99,68 @@ def test_validation_codes(spark, odd_dir, messages):
     assert got == want
 
 
-def test_reconcile_counts(spark, odd_dir, messages):
-    from collections import Counter
+def repaired(value):
+    """The object after repairs, and their names, read with exact decimals."""
+    made = set()
+    text = bytes(value or b"").decode("utf-8", errors="replace")
+    try:
+        obj = json.loads(text, parse_float=Decimal, parse_constant=_reject)
+    except ValueError:
+        return None, made
+    if isinstance(obj, list) and len(obj) == 1 and isinstance(obj[0], dict):
+        obj = obj[0]
+        made.add("unwrapped")
+    if not isinstance(obj, dict):
+        return None, made
+    for f in INT_FIELDS & set(obj):
+        v = obj[f]
+        if isinstance(v, str) and re.fullmatch("-?[0-9]+", v) and -2**31 <= int(v) < 2**31:
+            obj[f] = int(v)
+            made.add("number_text")
+        elif isinstance(v, Decimal) and -2**31 <= v < 2**31 and v == int(v):
+            obj[f] = int(v)
+            made.add("whole_number")
+    return obj, made
+
+
+def recovered(value):
+    """The twelve fields and the repairs of a record that only repairs make valid; else None."""
+    obj, made = repaired(value)
+    if not made or not violations(value):
+        return None
+    again = json.dumps(obj, default=float).encode()
+    return None if violations(again) else (*decode(again), tuple(sorted(made)))
+
+
+def test_records_are_recovered_once(spark, odd_dir, messages, tmp_path):
+    # Made-up records: one valid load, written in ways that are or are not certain in their meaning.
+    load = dict.fromkeys(LOAD_EVENT_FIELDS) | {"batch_id": "b", "run_id": 77}
+    text = json.dumps(load)
+    numbers = ["77", '"12"', '"-7"', "3.0", "1e3", "1200e-2", "1250e-2", "1.00000000000000000000001", "2147483648.0", "-2147483648.0",
+               "0e-5", '""', '"1.0"', '"99999999999"', '"1\\n"', "[1]", "true", "1E+2", "-0.0", '"007"']
+    values = [text.replace("77", n) for n in numbers] + [
+        f"[{text}]", f" [ {text} ] ", f"[{text}] x", f"[{text}]]", f"[{text},{text}]", f"[{json.dumps(text)}]", f"[[{text}]]",
+        "[" + text.replace("77", '"5"') + "]", "[]", "[{}]", "", json.dumps(load | {"source_record_count": "-1"}), None]
+    made_up = [(None, None if v is None else v.encode(), "made-up", 0, i, None, 0) for i, v in enumerate(values)]
+    topic, work = f"{tmp_path}/topic", f"{tmp_path}/work"
+    spark.createDataFrame(made_up, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+                          "timestampType int").write.parquet(topic)
+
+    def run():
+        return Counter((r.topic, r.partition, r.offset, *r[3:15], tuple(r.repairs)) for r in ingest.recover_quarantined_loads(
+            spark, odd_dir, work, {"path": topic}).collect())
+
+    want = [(t, p, o, *row) for _, v, t, p, o, *_ in made_up if (row := recovered(v))]
+    assert run() == Counter(want) and len(want) == 13
+    assert run() == Counter(want)  # nothing new, nothing twice
+    spark.read.parquet(f"{odd_dir}/load_messages.parquet").write.mode("append").parquet(topic)
+    want += [(m.topic, m.partition, m.offset, *row) for m in messages if (row := recovered(m.value))]
+    assert run() == Counter(want)
+    stored = [spark.read.parquet(f"{work}/{name}").count() for name in ("load_batches", "quarantine")]
+    assert sum(stored) == len(values) + len(messages)
+
 
+def test_reconcile_counts(spark, odd_dir, messages):
     topic = Counter(decode(m.value)[0] for m in messages)
     table = Counter(r.batch_id for r in spark.read.parquet(f"{odd_dir}/load_batches.parquet").select("batch_id").collect())
     got = {r.batch_id: (r.topic_records, r.table_rows, r.status)
