@@ -405,6 +405,22 @@ def test_scores_with_splits_without_text(spark, documents, model):
     assert len(scoring.text_scores(few, few.where("text is null"), model).collect()) == 3
 
 
+def test_attention_learns_from_all_positions(spark, model):
+    # Made-up texts: 40 equal words, then two words in turn, which only those who read on can learn.
+    text = " ".join(["one"] * 40 + ["left", "right"] * 491 + ["left"])
+    training = spark.range(120).coalesce(1).select(F.lit(text).alias("text"))
+    docs = spark.createDataFrame([("turns", "left right " * 16), ("pairs", "left left right right " * 8)], "id string, text string")
+    scores = {r.id: r.score for r in scoring.text_scores(docs, training, model).collect()}
+    assert scores["turns"] > scores["pairs"] + 3
+
+
+def test_scores_learn_alike_from_own_rows(documents, model):
+    docs = documents.withColumn("even", F.col("doc_id") % 2 == 0)
+    a, b = (sorted(map(tuple, scoring.text_scores(docs, t, model).drop("score").collect()), key=str)
+            for t in (F.col("even"), docs.where("even")))
+    assert a == b
+
+
 def test_attention_gradient_and_single_scoring():
     from loadsentry.llm.attention import Attention, windows_of
 
