@@ -31,13 +31,15 @@ ORDER BY batch_id, ingested_at, run_id NULLS FIRST, table_id NULLS FIRST, table_
 def curate_load_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """A history table with one cleaned, typed row per load, and a quarantine table with the reasons for all other rows.
 
-    Rows are checked once and written by whether they are usable: the unusable
-    part is the quarantine table, the usable part feeds the history.
+    The unusable rows are the quarantine table, the usable ones feed the history. Each part is
+    written on its own, as rows written in one go would first be sorted by part.
     """
     work = work or new_work_dir(spark, "history")
     batches = load_batches(spark, data_dir)
-    repair.checked_loads(batches).withColumn("usable", F.size("reasons") == 0).write.mode("overwrite").partitionBy(
-        "usable").parquet(f"{work}/checked")
+    checked = repair.checked_loads(batches)
+    for usable in (True, False):
+        checked.where((F.size("reasons") == 0) == usable).write.mode("overwrite").parquet(
+            f"{work}/checked/usable={str(usable).lower()}")
     repair.load_history(checked_part(spark, work, usable=True), batches.columns).write.mode("overwrite").parquet(f"{work}/history")
     return spark.read.parquet(f"{work}/history")
 

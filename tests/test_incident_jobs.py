@@ -6,8 +6,8 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from loadsentry.operators import risk
-from loadsentry.operators.repair import incident_labels
+from loadsentry.operators import common, risk
+from loadsentry.operators.repair import first_committed, incident_labels
 from loadsentry.operators.timelines import latest_values, with_sessions
 from loadsentry.operators import timelines
 from loadsentry.plans import incidents as i
@@ -87,6 +87,13 @@ def test_risk_model_without_labels(spark, tiny_dir, tmp_path):
     assert {r.incident_probability for r in risk.score_risks(loads, str(tmp_path / "model")).collect()} == {0.5}
 
 
+def test_first_commits_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    found = first_committed(spark.range(5000).selectExpr("string(id div 2) batch_id", "timestamp_seconds(id) ingested_at", "id n"))
+    assert found.rdd.getNumPartitions() == 51
+    assert sorted((int(r.batch_id), r.n) for r in found.collect()) == [(i, 2 * i) for i in range(2500)]
+
+
 def test_every_load_row_is_in_history_or_quarantine(spark, odd_dir, tmp_path):
     history = repair.curate_load_history(spark, odd_dir, str(tmp_path))
     quarantined = repair.checked_part(spark, str(tmp_path), usable=False)
