@@ -7,8 +7,10 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -392,6 +394,30 @@ def test_scores_equal_plain_word_counts(documents, model, monkeypatch):
         assert math.isclose(r.base_score, expected, rel_tol=1e-9) and r.score < 0
 
 
+def test_words_of_texts_are_encoded_together(model, monkeypatch):
+    """In one call, and yet as if each were alone."""
+    monkeypatch.setattr(scoring, "SPLIT", 300)
+    draw = random.Random(5)
+    # Made-up texts of letters, signs and many kinds of white space.
+    texts = ["".join(draw.choices("abcABCÉßИ中7'." * 4 + "\u00a0\u3000\x1c\x85 \t\n\v\f\r", k=draw.randrange(60))) for _ in range(400)]
+    subwords = scoring.Subwords(model, {i: 50_000 // (i + 1) for i in range(50_000)}, 9)
+    alone, done = subwords.encoder.encoding.encode_ordinary, 0
+    for n, found, text in scoring.split_words(pa.array(texts)):
+        expected = [(i, w) for i, t in enumerate(texts[done:done + n]) for w in words(t.translate(LOWER))]
+        assert list(zip(text, found.to_pylist())) == expected
+        spelled, ids = scoring.Words(subwords, found.to_pylist()), [alone(" " + w) for _, w in expected]
+        assert spelled.sizes.tolist() == [1, *map(len, ids)]
+        assert spelled.classes.tolist() == subwords.classes[[subwords.end, *(i for x in ids for i in x)]].tolist()
+        assert np.allclose(spelled.within[1:], [subwords.within[x].sum() for x in ids])
+        done += n
+    assert done == len(texts)
+    calls = []
+    encode = subwords.encoder.encode
+    encoder = SimpleNamespace(encode=lambda t: calls.append(t) or encode(t))
+    monkeypatch.setattr(subwords, "encoder", encoder)
+    assert len(scoring.Words(subwords, ["one", "two\u00a0", "three"] * 100).sizes) == 301 and len(calls) == 1
+
+
 def test_frequent_words_stay_within_their_bound(spark):
     counts = spark.range(5000).selectExpr("concat('w', id) word", "5000 div (id + 1) n")
     for most in (0, 1, 3, 400, 10_000):
